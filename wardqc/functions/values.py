@@ -53,14 +53,19 @@ def is_missing(c, dtype: T.DataType | None = None) -> Column:
     return c.isNull()
 
 
+def strip_space(text) -> Column:
+    """Text without leading and trailing white space (spaces, tabs, line breaks)."""
+    return F.regexp_replace(col_of(text), r"^\s+|\s+$", "")
+
+
 def is_plain_number(text) -> Column:
-    """True when trimmed text is a plain number (see PLAIN_NUMBER); NULL stays NULL."""
-    return F.trim(col_of(text)).rlike(PLAIN_NUMBER)
+    """True when stripped text is a plain number (see PLAIN_NUMBER); NULL stays NULL."""
+    return strip_space(text).rlike(PLAIN_NUMBER)
 
 
 def parse_double(text) -> Column:
     """Text to double when it is a plain number, else NULL."""
-    t = F.trim(col_of(text))
+    t = strip_space(text)
     return F.when(t.rlike(PLAIN_NUMBER), t.try_cast("double"))
 
 
@@ -86,7 +91,7 @@ def to_long(c, dtype: T.DataType) -> Column:
     """Whole numbers, truncating fractions toward zero; anything else NULL."""
     c = col_of(c)
     if isinstance(dtype, T.StringType):
-        t = F.trim(c)
+        t = strip_space(c)
         return F.when(t.rlike(DECIMAL_NUMBER), t.try_cast("decimal(38,9)").try_cast("bigint"))
     if isinstance(dtype, FLOATING):
         return F.when(~F.isnan(c), c.try_cast("bigint"))
@@ -99,7 +104,7 @@ def to_boolean(c, dtype: T.DataType) -> Column:
     """'true'/'false' in any case; otherwise a number is true when non-zero."""
     c = col_of(c)
     if isinstance(dtype, T.StringType):
-        t = F.lower(F.trim(c))
+        t = F.lower(strip_space(c))
         num = parse_double(t)
         return (
             F.when(t == "true", F.lit(True))
@@ -131,7 +136,7 @@ def to_timestamp_utc(c, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.TimestampNTZType):
         return _fields_as_utc(c)
     if isinstance(dtype, T.StringType):
-        t = F.trim(c)
+        t = strip_space(c)
         return F.when(t.rlike(_HAS_ZONE), t.try_cast("timestamp")).otherwise(
             _fields_as_utc(t.try_cast("timestamp_ntz"))
         )
