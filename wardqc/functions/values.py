@@ -27,8 +27,11 @@ DECIMAL_NUMBER = r"^[+-]?[0-9]+([.][0-9]*)?$"
 # thousands separators are ignored on purpose ('-3.2' gives 3.2, '1,200' gives 1).
 FIRST_UNSIGNED_DECIMAL = r"([0-9]+[.]?[0-9]*)"
 
-# Text that ends with an explicit zone: Z, an offset, or a named zone.
-_HAS_ZONE = r"(?i)(z|[+-][0-9]{2}(:?[0-9]{2})?|\s*(utc|gmt)([+-][0-9:]+)?|\[[A-Za-z_/]+\])$"
+# Text whose time of day is followed by an explicit zone: Z, an offset, or a named zone.
+_HAS_ZONE = (
+    r"(?i)[0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?\s*"
+    r"(z|[+-][0-9]{2}(:?[0-9]{2})?|(utc|gmt)([+-][0-9:]+)?|\[?[a-z_]+/[a-z_/]+\]?)$"
+)
 
 FLOATING = (T.DoubleType, T.FloatType)
 INTEGRAL = (T.LongType, T.IntegerType, T.ShortType, T.ByteType)
