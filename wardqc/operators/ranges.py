@@ -70,10 +70,10 @@ def rule_limits(rules: DataFrame, rule_set: str, category_col: str = "category")
     reduced = normalize_rules(
         rules.where(F.col("rule_set") == rule_set).withColumnRenamed(category_col, "category")
     ).where(F.col("category").isNotNull())
-    n = reduced.count()
-    if n > MAX_INLINE_RULES:
-        return Limits({}, reduced.select("category", "lower_limit", "upper_limit"))
-    rows = reduced.select("category", "lower_limit", "upper_limit").collect()
+    cols = reduced.select("category", "lower_limit", "upper_limit")
+    rows = cols.limit(MAX_INLINE_RULES + 1).collect()
+    if len(rows) > MAX_INLINE_RULES:
+        return Limits({}, cols)
     return Limits({r["category"]: (r["lower_limit"], r["upper_limit"]) for r in rows})
 
 
@@ -84,7 +84,8 @@ def is_outlier(value, lower, upper) -> Column:
     return F.coalesce(v < lo, F.lit(False)) | F.coalesce(v > hi, F.lit(False))
 
 
-def _limits_map(limits: Limits) -> Column:
+def limits_map(limits: Limits) -> Column:
+    """The inlined rules as a map literal: category -> (lower_limit, upper_limit)."""
     entries = []
     for key in limits.keys():
         lo, hi = limits.by_key[key]
@@ -101,7 +102,7 @@ def with_limits(df: DataFrame, limits: Limits, category: str) -> DataFrame:
     """Adds `__lower` and `__upper` for each row's category (exact match)."""
     cat = F.col(category)
     if limits.inline:
-        hit = F.when(cat.isNotNull(), F.try_element_at(_limits_map(limits), cat))
+        hit = F.when(cat.isNotNull(), F.try_element_at(limits_map(limits), cat))
         return df.withColumns({"__lower": hit["lower_limit"], "__upper": hit["upper_limit"]})
     r = limits.rules_df.select(
         F.col("category").alias("__rule_key"),

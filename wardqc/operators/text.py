@@ -46,3 +46,10 @@ def extract_numeric(
         return df.withColumn(target, extracted)
     all_plain = df.agg((F.count_if(c.isNotNull() & ~is_plain_number(c)) == 0).alias("all_plain")).scalar()
     return df.withColumn(target, F.when(all_plain, parse_double(c)).otherwise(extracted))
+
+
+def with_plain_numbers(df: DataFrame, source: str, target: str) -> DataFrame:
+    """Adds `target` as the plain numeric value of `source` (NULL where it is not a plain number)."""
+    if target in df.columns:
+        return df
+    return df.withColumn(target, parse_double(F.col(source)))

@@ -9,6 +9,8 @@ restarted run finds the finished tables' findings and does not redo them.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardqc import contracts as K
@@ -29,24 +31,24 @@ def _row(spark, table: str, check: str, status: str, summary: str) -> DataFrame:
 
 
 def run_dataset(spark: SparkSession, paths: list[str], out_dir: str, percent: float | None = None,
-                seed: int = 0) -> DataFrame:
+                seed: int = 0, parallelism: int = 3) -> DataFrame:
     """Findings of every data table's suite; absent tables are `skipped`, failing ones `error`.
 
     Tables are named by file stem; an unknown suffix raises before any work.
     Every table's report folders are written under `out_dir`, and the
     findings of all tables are returned from the written findings tables.
+    Suites are independent, so `parallelism` of them are submitted at once.
     """
     loaded = tables.load_tables(spark, paths)
     rules = loaded.get(K.RULES_TABLE)
-    done_paths = []
-    for table in sorted(K.DATA_TABLES):
+
+    def run_one(table: str) -> None:
         target = join_path(out_dir, "_findings", table)
-        done_paths.append(target)
         if path_exists(spark, join_path(target, "_SUCCESS")):
-            continue
+            return
         if table not in loaded:
             _row(spark, table, "table", "skipped", "table not provided").write.mode("overwrite").parquet(target)
-            continue
+            return
         try:
             rep = suites.run_suite(
                 spark, table, loaded[table], rules=rules, parent=loaded.get("hospitalization"),
@@ -56,4 +58,9 @@ def run_dataset(spark: SparkSession, paths: list[str], out_dir: str, percent: fl
         except Exception as exc:  # one table's failure must not stop the others
             _row(spark, table, "suite", "error", f"{type(exc).__name__}: {exc}"[:500]).write.mode(
                 "overwrite").parquet(target)
+
+    names = sorted(K.DATA_TABLES)
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        list(pool.map(run_one, names))
+    done_paths = [join_path(out_dir, "_findings", t) for t in names]
     return spark.read.schema(suites.FINDINGS_SCHEMA).parquet(*done_paths).select(*suites.FINDING_COLUMNS)

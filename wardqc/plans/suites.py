@@ -7,9 +7,9 @@ table's own steps; label mappings.  Results are DataFrames; findings are one
 row per check with status `pass` or `warn` (or `skipped` when a step cannot
 run), built from small one-row aggregates.
 
-Each result table is an independent Spark job over the same lazily defined
-input, so nothing is cached by default and nothing but one-row aggregates
-reaches the driver.
+All counting checks share one aggregation pass; each written result table is
+its own Spark job over the same lazily defined input.  Nothing is cached, and
+only one-row aggregates and small per-check tables reach the driver.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from wardqc import contracts as K
 from wardqc.contracts import Contract
+from wardqc.functions.values import extract_first_number, is_missing, is_plain_number, parse_double
 from wardqc.operators import histograms, intervals, profile, ranges, schema, stats, text, vocabulary
 from wardqc.sources import sinks
 
@@ -88,28 +89,20 @@ class Report:
     written: dict[str, str] = field(default_factory=dict)
 
 
-def _finding(spark: SparkSession, table: str, seq: int, check: str, n_df: DataFrame | None,
-             warn_expr=None, summary: str = "", skipped: bool = False) -> DataFrame:
-    """One findings row from a one-row DataFrame holding column `n`."""
-    if skipped or n_df is None:
-        return spark.createDataFrame(
-            [(table, seq, check, "skipped", None, summary or f"{check} could not run", "")], FINDINGS_SCHEMA
-        )
-    warn = warn_expr if warn_expr is not None else (F.col("n") > 0)
-    status = F.when(warn, "warn").otherwise("pass")
-    return n_df.select(
-        F.lit(table).alias("table_name"),
-        F.lit(seq).cast("int").alias("seq"),
-        F.lit(check).alias("check_name"),
-        status.alias("status"),
-        F.col("n").cast("bigint").alias("n"),
-        F.concat(F.lit(f"{check}: "), F.coalesce(F.col("n").cast("string"), F.lit("none"))).alias("summary"),
-        F.when(warn, F.lit(ADVICE.get(check, ""))).otherwise(F.lit("")).alias("recommendation"),
-    )
+def _findings_rows(table: str, checks: list[tuple[str, int | None, bool | None, str]]) -> list[tuple]:
+    rows = []
+    for seq, (check, n, warn, note) in enumerate(checks, start=1):
+        if n is None:
+            rows.append((table, seq, check, "skipped", None, note or f"{check} could not run", ""))
+            continue
+        flag = (n > 0) if warn is None else warn
+        rows.append((table, seq, check, "warn" if flag else "pass", int(n), f"{check}: {n}",
+                     ADVICE.get(check, "") if flag else ""))
+    return rows
 
 
-def _lit_n(spark: SparkSession, n: int) -> DataFrame:
-    return spark.range(1).select(F.lit(n).cast("bigint").alias("n"))
+def _q(name: str):
+    return F.col(f"`{name}`")
 
 
 def run_suite(
@@ -127,6 +120,12 @@ def run_suite(
     `rules` is the range-rule table, `parent` the hospitalization table (for
     ADT's patient ids).  With `out_dir`, every result is written as a CSV
     folder `<table>_<result>`.
+
+    All per-column and per-check counts come from one fused aggregation pass
+    over the conformed table (row count, missing values of every column,
+    outliers, unparseable results, location counts); only that single row
+    reaches the driver.  Duplicates, vocabulary coverage and each written
+    result are their own jobs.
     """
     spec = SUITES[table]
     contract = spec.contract
@@ -136,50 +135,84 @@ def run_suite(
     raw = profile.sample_percent(df, percent, seed)
     R["overview"] = profile.table_overview(raw)
     R["preview"] = profile.preview(raw)
-    dup = profile.duplicate_count(raw).select(F.col("duplicate_rows").alias("n"))
 
     val_rows = schema.validation_rows(raw.schema, contract)
     R["validation_results"] = spark.createDataFrame(val_rows, schema.VALIDATION_SCHEMA)
     mismatches = sum(1 for r in val_rows if r[4] == "Mismatch")
-
-    conformed = schema.conform_types(raw, contract)
-    R["missingness"] = profile.missingness(conformed)
-    miss = R["missingness"].agg(F.count_if(F.col("missing_count") > 0).alias("n"))
-
     req_rows = schema.required_rows(raw.columns, contract)
     R["required_columns"] = spark.createDataFrame(req_rows, schema.REQUIRED_SCHEMA)
     absent = sum(1 for r in req_rows if not r[2])
 
-    checks: list[tuple[str, DataFrame | None, object]] = [
-        ("duplicates", dup, None),
-        ("types", _lit_n(spark, mismatches), None),
-        ("required_columns", _lit_n(spark, absent), None),
-    ]
+    conformed = schema.conform_types(raw, contract)
+    limits = ranges.rule_limits(rules, spec.rule_set) if spec.rule_set and rules is not None else None
 
-    limits = None
-    if spec.rule_set and rules is not None:
-        limits = ranges.rule_limits(rules, spec.rule_set)
+    # One pass: rows, missing values per column, and the table's own counts.
+    fields = conformed.schema.fields
+    aggs = [F.count(F.lit(1)).alias("rows")]
+    aggs += [F.count_if(is_missing(_q(f.name), f.dataType)).alias(f"m{i}") for i, f in enumerate(fields)]
+    if table == "labs":
+        has_numeric = "lab_value_numeric" in conformed.columns
+        value = F.col("lab_value")
+        aggs.append(F.count_if(value.isNull() | ~is_plain_number(value)).alias("bad_values"))
+        aggs.append(F.count_if(value.isNotNull() & ~is_plain_number(value)).alias("dirty"))
+        if limits is not None and not has_numeric:
+            # Outliers under both numeric rules; the data decides which one applies.
+            for label, expr in (("plain", parse_double(value)), ("extracted", extract_first_number(value))):
+                aggs.append(F.count_if(ranges.is_outlier(expr, _limit_expr(limits, "lab_category", "lower_limit"),
+                                                         _limit_expr(limits, "lab_category", "upper_limit")))
+                            .alias(f"out_{label}"))
+        elif limits is not None:
+            aggs.append(F.count_if(ranges.is_outlier(F.col("lab_value_numeric"),
+                                                     _limit_expr(limits, "lab_category", "lower_limit"),
+                                                     _limit_expr(limits, "lab_category", "upper_limit"))).alias("out_given"))
+    elif table == "vitals" and limits is not None:
+        aggs.append(F.count_if(ranges.is_outlier(F.col("vital_value"),
+                                                 _limit_expr(limits, "vital_category", "lower_limit"),
+                                                 _limit_expr(limits, "vital_category", "upper_limit"))).alias("outliers"))
+    elif table == "respiratory_support" and limits is not None:
+        ruled = ranges.wide_limits(limits, conformed.columns)
+        cells = [F.count_if(ranges.is_outlier(c, F.lit(lo).cast("double"), F.lit(hi).cast("double")))
+                 for c, (lo, hi) in ruled.items()]
+        aggs.append((sum(cells[1:], cells[0]) if cells else F.lit(0)).cast("bigint").alias("outliers"))
+    elif table == "adt" and "location_category" in conformed.columns:
+        for i, loc in enumerate(K.EXPECTED_LOCATIONS):
+            aggs.append(F.count_if(F.col("location_category") == loc).alias(f"loc{i}"))
+    row = conformed.agg(*aggs).first()
+
+    total = row["rows"]
+    miss_rows = [(f.name, int(row[f"m{i}"]), (100.0 * row[f"m{i}"] / total) if total else None)
+                 for i, f in enumerate(fields)]
+    R["missingness"] = spark.createDataFrame(miss_rows, "column_name string, missing_count bigint, missing_pct double")
+    missing_columns = sum(1 for r in miss_rows if r[1] > 0)
+
+    dup = profile.duplicate_count(raw).first()["duplicate_rows"]
+    checks: list[tuple[str, int | None, bool | None, str]] = [
+        ("duplicates", dup, None, ""),
+        ("types", mismatches, None, ""),
+        ("required_columns", absent, None, ""),
+    ]
 
     if table == "labs":
         R["summary_statistics"] = profile.describe_all(conformed)
-        chk = text.non_numeric_check(conformed, "lab_value", "lab_value_numeric")
-        derived = text.extract_numeric(conformed, "lab_value", "lab_value_numeric")
-        checks.append(("non_numeric", chk.select(F.col("bad_values").alias("n"), "has_numeric_column"),
-                       (F.col("n") > 0) & ~F.col("has_numeric_column")))
-        _long_steps(spark, spec, derived, limits, R, checks)
+        checks.append(("non_numeric", row["bad_values"], row["bad_values"] > 0 and not has_numeric, ""))
+        if has_numeric:
+            derived = conformed
+            outliers = row["out_given"] if limits is not None else None
+        elif row["dirty"]:
+            derived = text.extract_numeric(conformed, "lab_value", "lab_value_numeric", plain_cast_when_clean=False)
+            outliers = row["out_extracted"] if limits is not None else None
+        else:
+            derived = text.with_plain_numbers(conformed, "lab_value", "lab_value_numeric")
+            outliers = row["out_plain"] if limits is not None else None
+        _long_steps(spark, spec, derived, limits, R, checks, outliers)
     elif table == "vitals":
-        _long_steps(spark, spec, conformed, limits, R, checks)
+        _long_steps(spark, spec, conformed, limits, R, checks, row["outliers"] if limits is not None else None)
     elif table == "respiratory_support":
         R["summary_statistics"] = stats.describe_numeric(
             conformed, [c for c in K.RESPIRATORY_MEASURES if c in conformed.columns]
         )
-        if limits is not None:
-            masked = ranges.mask_outliers_wide(conformed, limits)
-            totals = ranges.outlier_totals_wide(conformed, limits)
-            checks.append(("outliers", totals.select(F.col("outlier_cells").alias("n")), None))
-        else:
-            masked = conformed
-            checks.append(("outliers", None, None))
+        masked = ranges.mask_outliers_wide(conformed, limits) if limits is not None else conformed
+        checks.append(("outliers", row["outliers"] if limits is not None else None, None, "no range rules"))
         R["device_category_histogram"] = profile.value_counts(conformed, "device_category")
         measures = [m for m in K.RESPIRATORY_SUMMARY_MEASURES if m in conformed.columns]
         R["category_summary_stats"] = stats.group_measure_summary(
@@ -189,22 +222,24 @@ def run_suite(
             _flag_as_number(conformed), ["device_category", "mode_category"], measures
         )
     elif table == "adt":
-        pres = vocabulary.category_presence(conformed, "location_category", list(K.EXPECTED_LOCATIONS))
-        R["location_presence"] = pres
-        checks.append(("categories", pres.agg(F.count_if(~F.col("present")).alias("n")), None))
+        if "location_category" in conformed.columns:
+            pres = [(loc, row[f"loc{i}"] > 0, int(row[f"loc{i}"])) for i, loc in enumerate(K.EXPECTED_LOCATIONS)]
+            R["location_presence"] = spark.createDataFrame(pres, vocabulary.PRESENCE_SCHEMA)
+            checks.append(("categories", sum(1 for p in pres if not p[1]), None, ""))
+        else:
+            checks.append(("categories", None, None, "location_category is absent"))
         try:
             attached = intervals.attach_parent_key(
                 conformed, schema.conform_types(parent, K.HOSPITALIZATION) if parent is not None else None
             )
-            ov = intervals.interval_overlaps(attached)
-            R["overlapping_admissions"] = ov
-            checks.append(("overlaps", ov.agg(F.count(F.lit(1)).alias("n")), None))
+            R["overlapping_admissions"] = intervals.interval_overlaps(attached)
+            checks.append(("overlaps", -1, None, ""))
         except intervals.ParentKeyError as exc:
-            checks.append(("overlaps", None, str(exc)))
+            checks.append(("overlaps", None, None, str(exc)))
     elif spec.summary:
         R["category_summary_stats"] = stats.category_summary(conformed, *spec.summary)
 
-    checks.append(("missingness", miss, None))
+    checks.append(("missingness", missing_columns, None, ""))
 
     mapping = profile.name_category_mapping(conformed)
     pairs = profile.name_category_pairs(conformed.columns)
@@ -216,48 +251,55 @@ def run_suite(
     else:
         R["mappings"] = profile.mapping_union(mapping, pairs)
 
-    parts = []
-    for seq, (check, n_df, extra) in enumerate(checks, start=1):
-        if n_df is None:
-            parts.append(_finding(spark, table, seq, check, None, summary=extra if isinstance(extra, str) else ""))
-        else:
-            parts.append(_finding(spark, table, seq, check, n_df, warn_expr=extra))
-    findings = parts[0]
-    for p in parts[1:]:
-        findings = findings.unionByName(p)
-    rep.findings = findings
-
     if out_dir is not None:
         to_write = {k: v for k, v in R.items() if k not in ("preview",)}
         small = {"validation_results", "missingness", "required_columns", "overview", "summary_statistics",
-                 "category_summary_stats", "device_category_histogram", "location_presence"}
+                 "category_summary_stats", "device_category_histogram", "location_presence", "category_coverage"}
         rep.written = sinks.write_report(to_write, out_dir, table, small=small)
+
+    # Overlaps are counted from the written result when there is one.
+    for i, (check, n, warn, note) in enumerate(checks):
+        if check == "overlaps" and n == -1:
+            ov = R["overlapping_admissions"]
+            if "adt_overlapping_admissions" in rep.written:
+                ov = spark.read.option("header", True).csv(rep.written["adt_overlapping_admissions"])
+            checks[i] = (check, ov.count(), warn, note)
+
+    rep.findings = spark.createDataFrame(_findings_rows(table, checks), FINDINGS_SCHEMA)
     return rep
 
 
+def _limit_expr(limits, category: str, side: str):
+    """The lower or upper limit of each row's category, from inlined rules."""
+    if not limits.inline:
+        raise ValueError("suite counts need inlined rules")
+    hit = F.when(F.col(category).isNotNull(), F.try_element_at(ranges.limits_map(limits), F.col(category)))
+    return hit[side]
+
+
 def _flag_as_number(df: DataFrame) -> DataFrame:
     if "tracheostomy" in df.columns:
         return df.withColumn("tracheostomy", F.col("tracheostomy").cast("double"))
     return df
 
 
-def _long_steps(spark, spec: SuiteSpec, df: DataFrame, limits, R: dict, checks: list) -> None:
+def _long_steps(spark, spec: SuiteSpec, df: DataFrame, limits, R: dict, checks: list, outliers) -> None:
     """Coverage, summary before masking, outliers and histograms after masking."""
     cat, val = spec.category, spec.value
     if limits is not None and limits.inline:
         cov = vocabulary.category_coverage(spark, df, cat, limits.keys())
-        R["category_coverage"] = cov
-        checks.append(("categories", cov.agg(F.count_if(F.col("status") != "present").alias("n")), None))
+        cov_rows = cov.collect()
+        R["category_coverage"] = spark.createDataFrame(cov_rows, vocabulary.COVERAGE_SCHEMA)
+        checks.append(("categories", sum(1 for r in cov_rows if r["status"] != "present"), None, ""))
     else:
-        checks.append(("categories", None, "no range rules"))
+        checks.append(("categories", None, None, "no range rules"))
     R["category_summary_stats"] = stats.category_summary(df, cat, val)
     if limits is not None:
-        totals = ranges.outlier_totals_long(df, limits, cat, val)
-        checks.append(("outliers", totals.select(F.col("outlier_count").alias("n")), None))
+        checks.append(("outliers", outliers, None, ""))
         R["outliers"] = ranges.outlier_summary_long(df, limits, cat, val)
         masked = ranges.mask_outliers_long(df, limits, cat, val)
     else:
-        checks.append(("outliers", None, "no range rules"))
+        checks.append(("outliers", None, None, "no range rules"))
         masked = df
     R["histogram_bins"] = histograms.category_histogram(masked, cat, val, spec.bins)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,16 +27,23 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
     return path
 
 
-def write_report(results: dict[str, DataFrame], out_dir: str, table: str, small: set[str] = frozenset()) -> dict[str, str]:
-    """Writes each result as the folder `<table>_<result>` under `out_dir`."""
-    written = {}
-    for name, df in results.items():
-        folder = f"{table}_{name}"
-        written[folder] = write_csv(df, join_path(out_dir, folder), single_file=name in small)
-    return written
+def write_report(results: dict[str, DataFrame], out_dir: str, table: str, small: set[str] = frozenset(),
+                 parallelism: int = 4) -> dict[str, str]:
+    """Writes each result as the folder `<table>_<result>` under `out_dir`.
+
+    The writes are independent jobs, submitted from `parallelism` threads so
+    that small result tables do not leave the cluster idle between jobs.
+    """
+    targets = {f"{table}_{name}": (df, join_path(out_dir, f"{table}_{name}"), name in small)
+               for name, df in results.items()}
+    if parallelism <= 1 or len(targets) <= 1:
+        return {folder: write_csv(df, path, single) for folder, (df, path, single) in targets.items()}
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        futures = {folder: pool.submit(write_csv, df, path, single) for folder, (df, path, single) in targets.items()}
+        return {folder: f.result() for folder, f in futures.items()}
 
 
-def written_counts(spark: SparkSession, written: dict[str, str], schemas: dict[str, object] | None = None) -> DataFrame:
+def written_counts(spark: SparkSession, written: dict[str, str]) -> DataFrame:
     """Reads each written folder back and counts its data rows."""
     parts = []
     for folder, path in written.items():
