@@ -39,7 +39,11 @@ def category_histogram(df: DataFrame, category: str, value: str, bins: int = 30)
         .groupBy("category", "v")
         .agg(F.count(F.lit(1)).alias("c"))
     )
-    ranges = vals.groupBy("category").agg(F.min("v").alias("lo0"), F.max("v").alias("hi0"))
+    # The finite count keeps this aggregate on top of the value counts, so both
+    # uses of `vals` share one shuffle and the input is scanned once.
+    ranges = vals.groupBy("category").agg(
+        F.min("v").alias("lo0"), F.max("v").alias("hi0"), F.sum("c").alias("finite")
+    ).where(F.col("finite") > 0)
     same = F.col("lo0") == F.col("hi0")
     ranges = ranges.select(
         "category",
