@@ -214,7 +214,8 @@ def describe_all(df: DataFrame, approx: bool = False) -> DataFrame:
         for i, c in enumerate(times):
             us = F.unix_micros(to_timestamp_utc(q(c), dtype[c]))
             aggs += [
-                F.avg(us).alias(f"__mean{i}"),
+                # Exact mean: epoch microseconds summed as decimals, not doubles.
+                F.avg(us.cast("decimal(38,0)")).alias(f"__mean{i}"),
                 F.min(us).alias(f"__min{i}"),
                 quartiles(us.cast("double"), approx).alias(f"__q{i}"),
                 F.max(us).alias(f"__max{i}"),
