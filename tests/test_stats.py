@@ -45,3 +45,26 @@ def test_approx_quartiles_stay_within_rank_bound(spark):
     for p, q in ((0.25, r.q1), (0.5, r.median), (0.75, r.q3)):
         ranks = [i + 1 for i, v in enumerate(s) if v == q]
         assert any(abs(rk - p * n) <= 0.001 * n + 1 for rk in ranks)
+
+
+from hypothesis import given, settings  # noqa: E402
+from hypothesis import strategies as st  # noqa: E402
+
+from wardqc.operators.stats import quantiles_from_counts, value_counts  # noqa: E402
+from pyspark.sql import functions as F  # noqa: E402
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["hot", "a", "b", None]), st.integers(-5, 40)), min_size=1, max_size=120),
+       st.sampled_from([1, 3, 8]))
+def test_distributed_quantiles_equal_numpy(spark, rows, parts):
+    # The "hot" group takes most rows, with many ties, as a skewed category would.
+    df = spark.createDataFrame([(g, float(v)) for g, v in rows], "g string, v double")
+    got = {r["g"]: (r["__q0"], r["__q1"], r["__q2"]) for r in
+           quantiles_from_counts(value_counts(df, ["g"], F.col("v")), ["g"], partitions=parts).collect()}
+    groups = {}
+    for g, v in rows:
+        groups.setdefault(g, []).append(float(v))
+    assert set(got) == set(groups)
+    for g, vals in groups.items():
+        assert list(got[g]) == pytest.approx(list(np.quantile(vals, [0.25, 0.5, 0.75])))

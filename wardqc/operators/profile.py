@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wardqc.functions.values import FLOATING, is_missing
+from wardqc.functions.values import is_missing
 
 PATIENT_ID = "patient_id"
 HOSPITALIZATION_ID = "hospitalization_id"
@@ -207,18 +207,17 @@ def describe_all(df: DataFrame, approx: bool = False) -> DataFrame:
     ts_fields = ["ts_mean", "ts_min", "ts_q1", "ts_median", "ts_q3", "ts_max"]
     if times:
         from wardqc.functions.values import to_timestamp_utc
-        from wardqc.operators.stats import quartiles
+        from wardqc.operators import stats
 
         dtype = {f.name: f.dataType for f in fields}
+        micros = {c: F.unix_micros(to_timestamp_utc(q(c), dtype[c])) for c in times}
         aggs = []
         for i, c in enumerate(times):
-            us = F.unix_micros(to_timestamp_utc(q(c), dtype[c]))
             aggs += [
                 # Exact mean: epoch microseconds summed as decimals, not doubles.
-                F.avg(us.cast("decimal(38,0)")).alias(f"__mean{i}"),
-                F.min(us).alias(f"__min{i}"),
-                quartiles(us.cast("double"), approx).alias(f"__q{i}"),
-                F.max(us).alias(f"__max{i}"),
+                F.avg(micros[c].cast("decimal(38,0)")).alias(f"__mean{i}"),
+                F.min(micros[c]).alias(f"__min{i}"),
+                F.max(micros[c]).alias(f"__max{i}"),
             ]
 
         def ts(x: Column) -> Column:
@@ -229,13 +228,21 @@ def describe_all(df: DataFrame, approx: bool = False) -> DataFrame:
                 F.lit(c).alias("column_name"),
                 ts(F.col(f"__mean{i}")).alias("ts_mean"),
                 F.timestamp_micros(F.col(f"__min{i}")).alias("ts_min"),
-                ts(F.col(f"__q{i}")[0]).alias("ts_q1"),
-                ts(F.col(f"__q{i}")[1]).alias("ts_median"),
-                ts(F.col(f"__q{i}")[2]).alias("ts_q3"),
                 F.timestamp_micros(F.col(f"__max{i}")).alias("ts_max"),
             )
             for i, c in enumerate(times)
         ])))
+        cells = F.array(*[F.struct(F.lit(c).alias("column_name"), micros[c].alias("__x")) for c in times])
+        long = df.select(F.inline(cells))
+        if approx:
+            qs = long.groupBy("column_name").agg(stats.quartiles(F.col("__x").cast("double"), True).alias("__qa"))
+            qs = qs.select("column_name", *[F.col("__qa")[i].alias(f"__q{i}") for i in range(3)])
+        else:
+            qs = stats.quantiles_from_counts(stats.value_counts(long, ["column_name"], F.col("__x")), ["column_name"])
+        spread = spread.join(qs, "column_name", "left").select(
+            "column_name", "ts_mean", "ts_min", ts(F.col("__q0")).alias("ts_q1"), ts(F.col("__q1")).alias("ts_median"),
+            ts(F.col("__q2")).alias("ts_q3"), "ts_max",
+        )
         base = base.join(spread, "column_name", "left")
     else:
         base = base.select("*", *[F.lit(None).cast("timestamp").alias(t) for t in ts_fields])

@@ -1,18 +1,29 @@
 """Summary statistics: per category, per column and per group and measure.
 
-All statistics are one aggregation pass.  Quantiles are exact by default
-(Spark's `percentile`, linear interpolation at position p*(n-1)); its buffer
-holds a group's distinct values, which suits rounded clinical readings.  For
-continuous values at very large scale pass ``approx=True`` to use
-`percentile_approx`, whose rank error is bounded by 1/accuracy.
-
-Wide summaries (many measures per group) are computed column-wise in a single
-grouped aggregation and transposed afterwards, instead of unpivoting every row
-first: the 18-fold expansion never reaches the shuffle.
+Every summary starts from one reduction: the input is reduced to distinct
+(group, value) counts, which partial aggregation performs on each partition
+before the shuffle.  All statistics are computed from those counts:
+
+* count, missing, min, max and mean directly;
+* the sample standard deviation in two passes over the counts (the group mean
+  first, then the weighted squared deviations), which stays numerically
+  stable;
+* exact quantiles, interpolated linearly at position p*(n-1), by distributed
+  selection: the counts are range-partitioned by (group, value), so a group
+  with many distinct values is spread over many tasks; per-partition totals
+  give each partition's rank offset, a running sum inside each partition gives
+  every value's rank interval, and only the (at most two per quantile) values
+  whose interval holds a target rank are kept.  No task ever holds a whole
+  group, and nothing but the final rows reaches the driver.
+
+`approx=True` uses `percentile_approx` instead (rank error bounded by
+1/accuracy) for a single pass with bounded memory per group.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,15 +33,128 @@ QUARTILES = (0.25, 0.5, 0.75)
 APPROX_ACCURACY = 10_000
 
 SUMMARY_COLUMNS = ["category", "n", "missing_pct", "min", "mean", "q1", "median", "q3", "max"]
+MEASURE_STATS = ["count", "mean", "std", "min", "q1", "median", "q3", "max"]
 
 
 def quartiles(v: Column, approx: bool = False) -> Column:
+    """Quartiles of one column as an array, for single-pass aggregations."""
     probs = F.array(*[F.lit(p) for p in QUARTILES])
     if approx:
         return F.percentile_approx(v, probs, APPROX_ACCURACY)
     return F.percentile(v, probs)
 
 
+def _join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join on keys where NULL matches NULL; the keys are kept once, from the left."""
+    if not keys:
+        raise ValueError("a join needs at least one key")
+    r = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = reduce(lambda a, b: a & b, [left[k].eqNullSafe(r[f"__r_{k}"]) for k in keys])
+    return left.join(r, cond, how).drop(*[f"__r_{k}" for k in keys])
+
+
+def value_counts(df: DataFrame, groups: list[str], value: Column) -> DataFrame:
+    """(groups..., __v, __c): rows per group and value, NULL values included."""
+    return df.select(*groups, value.alias("__v")).groupBy(*groups, "__v").agg(F.count(F.lit(1)).alias("__c"))
+
+
+def quantiles_from_counts(counts: DataFrame, groups: list[str], probs=QUARTILES,
+                          partitions: int | None = None) -> DataFrame:
+    """Exact quantiles per group from (groups..., __v, __c) counts of non-null values.
+
+    Returns (groups..., __q0, __q1, ...), one row per group that has values.
+    """
+    spark = counts.sparkSession
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    vals = counts.where(F.col("__v").isNotNull())
+    ranged = vals.repartitionByRange(n_parts, *groups, "__v").withColumn("__pid", F.spark_partition_id())
+
+    per_part = ranged.groupBy("__pid", *groups).agg(F.sum("__c").alias("__pc"))
+    by_group = Window.partitionBy(*groups)
+    upto = by_group.orderBy("__pid").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    offsets = per_part.select(
+        "__pid", *groups,
+        (F.sum("__pc").over(upto) - F.col("__pc")).alias("__off"),
+        F.sum("__pc").over(by_group).alias("__n"),
+    )
+
+    inside = Window.partitionBy("__pid", *groups).orderBy("__v").rowsBetween(Window.unboundedPreceding,
+                                                                             Window.currentRow)
+    run = ranged.withColumn("__cum", F.sum("__c").over(inside))
+    located = _join(run, offsets, ["__pid", *groups])
+    end = F.col("__off") + F.col("__cum")
+    start = end - F.col("__c")
+    n = F.col("__n")
+
+    hits, aggs = [], [F.max("__n").alias("__n")]
+    for i, p in enumerate(probs):
+        pos = F.lit(float(p)) * (n - 1)
+        k = F.floor(pos)
+        k2 = F.least(k + 1, n - 1)
+        has_k = (k >= start) & (k < end)
+        has_k2 = (k2 >= start) & (k2 < end)
+        hits += [has_k, has_k2]
+        aggs += [F.max(F.when(has_k, F.col("__v"))).alias(f"__lo{i}"),
+                 F.max(F.when(has_k2, F.col("__v"))).alias(f"__hi{i}")]
+    any_hit = reduce(lambda a, b: a | b, hits)
+    picked = located.where(any_hit).groupBy(*groups).agg(*aggs)
+    outs = []
+    for i, p in enumerate(probs):
+        pos = F.lit(float(p)) * (F.col("__n") - 1)
+        frac = pos - F.floor(pos)
+        lo, hi = F.col(f"__lo{i}").cast("double"), F.col(f"__hi{i}").cast("double")
+        outs.append(F.when(frac == 0, lo).otherwise(lo + (hi - lo) * frac).alias(f"__q{i}"))
+    return picked.select(*groups, *outs)
+
+
+def _moments(counts: DataFrame, groups: list[str], with_std: bool) -> DataFrame:
+    """(groups..., __rows, n, min, mean, max[, std]) from value counts."""
+    v, c = F.col("__v"), F.col("__c")
+    nn = F.when(v.isNotNull(), c).otherwise(F.lit(0))
+    stats = counts.groupBy(*groups).agg(
+        F.sum("__c").alias("__rows"),
+        F.sum(nn).alias("n"),
+        F.min("__v").alias("min"),
+        F.try_divide(F.sum(v * c), F.sum(F.when(v.isNotNull(), c))).alias("mean"),
+        F.max("__v").alias("max"),
+    )
+    if not with_std:
+        return stats
+    means = stats.select(*groups, F.col("mean").alias("__mean"))
+    dev = _join(counts.where(v.isNotNull()), means, groups).groupBy(*groups).agg(
+        F.sum(c * (v - F.col("__mean")) * (v - F.col("__mean"))).alias("__ss")
+    )
+    return _join(stats, dev, groups, "left").select(
+        *stats.columns,
+        F.when(F.col("n") > 1, F.sqrt(F.col("__ss") / (F.col("n") - 1))).alias("std"),
+    )
+
+
+def _summary(df: DataFrame, groups: list[str], value: Column, with_std: bool, approx: bool) -> DataFrame:
+    """(groups..., __rows, n, min, mean, max, [std,] q1, median, q3) per group."""
+    if approx:
+        v = value.alias("__v")
+        base = df.select(*groups, v)
+        aggs = [F.count(F.lit(1)).alias("__rows"), F.count("__v").alias("n"), F.min("__v").alias("min"),
+                F.avg("__v").alias("mean"), F.max("__v").alias("max")]
+        if with_std:
+            aggs.append(F.stddev_samp("__v").alias("std"))
+        aggs.append(quartiles(F.col("__v"), approx=True).alias("__qa"))
+        out = base.groupBy(*groups).agg(*aggs)
+        return out.select(*[c for c in out.columns if c != "__qa"],
+                          *[F.col("__qa")[i].alias(nm) for i, nm in enumerate(("q1", "median", "q3"))])
+    return summary_from_counts(value_counts(df, groups, value), groups, with_std)
+
+
+def summary_from_counts(counts: DataFrame, groups: list[str], with_std: bool = False) -> DataFrame:
+    """(groups..., __rows, n, min, mean, max, [std,] q1, median, q3) from (groups..., __v, __c) counts."""
+    moments = _moments(counts, groups, with_std)
+    qs = quantiles_from_counts(counts, groups)
+    joined = _join(moments, qs, groups, "left")
+    return joined.select(*moments.columns, F.col("__q0").alias("q1"), F.col("__q1").alias("median"),
+                         F.col("__q2").alias("q3"))
+
+
 def category_summary(df: DataFrame, category: str, value: str, total_rows=None, approx: bool = False) -> DataFrame:
     """Per non-null category: n, missing percent of all rows, min, mean, quartiles, max.
 
@@ -38,67 +162,42 @@ def category_summary(df: DataFrame, category: str, value: str, total_rows=None,
     An all-null category keeps its row with n = 0 and NULL statistics.
     """
     v = null_nan(F.col(value).cast("double"))
-    grouped = df.select(F.col(category).alias("category"), v.alias("__v")).groupBy("category").agg(
-        F.count(F.lit(1)).alias("__rows"),
-        F.count("__v").alias("n"),
-        F.min("__v").alias("min"),
-        F.avg("__v").alias("mean"),
-        quartiles(F.col("__v"), approx).alias("__q"),
-        F.max("__v").alias("max"),
-    )
+    grouped = _summary(df.select(F.col(category).alias("category"), F.col(value)), ["category"], v, False, approx)
+    return finish_category_summary(grouped, total_rows)
+
+
+def finish_category_summary(grouped: DataFrame, total_rows=None) -> DataFrame:
+    """Summary rows for non-null categories, missing percent over all rows of the table."""
     total = F.lit(total_rows) if total_rows is not None else F.sum("__rows").over(Window.partitionBy())
     return (
         grouped.withColumn("__total", total)
         .where(F.col("category").isNotNull())
         .select(
             "category",
-            "n",
+            F.col("n").cast("bigint").alias("n"),
             F.try_divide((F.col("__rows") - F.col("n")) * F.lit(100.0), F.col("__total")).alias("missing_pct"),
-            "min",
-            "mean",
-            F.col("__q")[0].alias("q1"),
-            F.col("__q")[1].alias("median"),
-            F.col("__q")[2].alias("q3"),
-            "max",
+            "min", "mean", "q1", "median", "q3", "max",
         )
     )
 
 
-def _measure_aggs(measure: str, approx: bool) -> list[Column]:
-    v = F.col(measure)
-    return [
-        F.count(v).alias(f"{measure}__count"),
-        F.avg(v).alias(f"{measure}__mean"),
-        F.stddev_samp(v).alias(f"{measure}__std"),
-        F.min(v).alias(f"{measure}__min"),
-        quartiles(v, approx).alias(f"{measure}__q"),
-        F.max(v).alias(f"{measure}__max"),
-    ]
-
-
-def _transpose(agg: DataFrame, keys: list[str], measures: list[str], name: str) -> DataFrame:
+def _long(df: DataFrame, keys: list[str], measures: list[str], name: str) -> DataFrame:
     cells = F.array(*[
-        F.struct(
-            F.lit(m).alias(name),
-            F.col(f"`{m}__count`").alias("count"),
-            F.col(f"`{m}__mean`").alias("mean"),
-            F.col(f"`{m}__std`").alias("std"),
-            F.col(f"`{m}__min`").alias("min"),
-            F.col(f"`{m}__q`")[0].alias("q1"),
-            F.col(f"`{m}__q`")[1].alias("median"),
-            F.col(f"`{m}__q`")[2].alias("q3"),
-            F.col(f"`{m}__max`").alias("max"),
-        )
-        for m in measures
+        F.struct(F.lit(m).alias(name), null_nan(F.col(f"`{m}`").cast("double")).alias("__x")) for m in measures
     ])
-    return agg.select(*keys, F.inline(cells))
+    return df.select(*keys, F.inline(cells))
+
+
+def _measure_table(df: DataFrame, keys: list[str], measures: list[str], name: str, approx: bool) -> DataFrame:
+    long = _long(df, keys, measures, name)
+    out = _summary(long, [*keys, name], F.col("__x"), True, approx)
+    return out.select(*keys, name, F.col("n").cast("bigint").alias("count"),
+                      "mean", "std", "min", "q1", "median", "q3", "max")
 
 
 def describe_numeric(df: DataFrame, columns: list[str], approx: bool = False) -> DataFrame:
     """One row per column: count, mean, sample std, min, quartiles, max (NaN as NULL)."""
-    prepared = df.select(*[null_nan(F.col(f"`{c}`").cast("double")).alias(c) for c in columns])
-    aggs = [a for c in columns for a in _measure_aggs(c, approx)]
-    return _transpose(prepared.agg(*aggs), [], columns, "column_name")
+    return _measure_table(df, [], columns, "column_name", approx)
 
 
 def group_measure_summary(df: DataFrame, groups: list[str], measures: list[str], approx: bool = False) -> DataFrame:
@@ -107,9 +206,5 @@ def group_measure_summary(df: DataFrame, groups: list[str], measures: list[str],
     Rows with a NULL in any group key are left out.  Every measure appears for
     every group present, with count 0 when the group has no value for it.
     """
-    cond = F.lit(True)
-    for g in groups:
-        cond = cond & F.col(g).isNotNull()
-    prepared = df.where(cond).select(*groups, *[null_nan(F.col(m).cast("double")).alias(m) for m in measures])
-    aggs = [a for m in measures for a in _measure_aggs(m, approx)]
-    return _transpose(prepared.groupBy(*groups).agg(*aggs), groups, measures, "attribute")
+    cond = reduce(lambda a, b: a & b, [F.col(g).isNotNull() for g in groups], F.lit(True))
+    return _measure_table(df.where(cond), groups, measures, "attribute", approx)

@@ -19,7 +19,7 @@ repeating rows:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -94,31 +94,20 @@ def vital_category_summary_stream(spark: SparkSession, source: str, target: str,
                                   available_now: bool = True) -> StreamingQuery:
     """Keeps the per-category vital summary of all arrived rows in `target`.
 
-    The stream keeps, per category, the row count and the exact value
-    distribution in its state store; each batch rewrites the summary table.
+    The stream's state is the count of every distinct (category, value) pair,
+    spread over the state store's partitions; each batch computes the summary
+    from those counts exactly as the batch job does and rewrites the table.
     """
     v = F.nanvl(F.col("vital_value"), F.lit(None).cast("double"))
-    grouped = read_stream(spark, source).select(F.col("vital_category").alias("category"), v.alias("__v")).groupBy(
-        "category").agg(
-        F.count(F.lit(1)).alias("__rows"),
-        F.count("__v").alias("n"),
-        F.min("__v").alias("min"),
-        F.avg("__v").alias("mean"),
-        stats.quartiles(F.col("__v")).alias("__q"),
-        F.max("__v").alias("max"),
+    counts = stats.value_counts(
+        read_stream(spark, source).select(F.col("vital_category").alias("category"), "vital_value"), ["category"], v
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        total = F.sum("__rows").over(Window.partitionBy())
-        summary = batch.withColumn("t", total).where(F.col("category").isNotNull()).select(
-            "category", "n",
-            F.try_divide((F.col("__rows") - F.col("n")) * F.lit(100.0), F.col("t")).alias("missing_pct"),
-            "min", "mean",
-            F.col("__q")[0].alias("q1"), F.col("__q")[1].alias("median"), F.col("__q")[2].alias("q3"), "max",
-        )
-        summary.write.mode("overwrite").parquet(target)
-
-    w = grouped.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(write)
+        grouped = stats.summary_from_counts(batch, ["category"])
+        stats.finish_category_summary(grouped).write.mode("overwrite").parquet(target)
+
+    w = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(write)
     return (w.trigger(availableNow=True) if available_now else w).start()
 
 
