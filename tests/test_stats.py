@@ -1,7 +1,11 @@
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from wardqc.operators import stats
+from wardqc.operators.stats import quantiles_from_counts, value_counts
 
 
 def test_category_summary_denominator_and_empty_category(spark):
@@ -47,12 +51,6 @@ def test_approx_quartiles_stay_within_rank_bound(spark):
         assert any(abs(rk - p * n) <= 0.001 * n + 1 for rk in ranks)
 
 
-from hypothesis import given, settings  # noqa: E402
-from hypothesis import strategies as st  # noqa: E402
-
-from wardqc.operators.stats import quantiles_from_counts, value_counts  # noqa: E402
-from pyspark.sql import functions as F  # noqa: E402
-
 
 @settings(max_examples=10, deadline=None)
 @given(st.lists(st.tuples(st.sampled_from(["hot", "a", "b", None]), st.integers(-5, 40)), min_size=1, max_size=120),

@@ -2,7 +2,6 @@ import os
 import shutil
 
 from wardqc.plans import dataset, suites
-from wardqc.sources import tables
 
 TABLES = ["adt", "hospitalization", "labs", "medication_admin_continuous", "microbiology_culture", "patient",
           "patient_assessments", "patient_position", "respiratory_support", "vitals", "outlier_thresholds"]

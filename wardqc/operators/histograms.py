@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 
 from wardqc.functions.values import null_nan
 
-HISTOGRAM_SCHEMA = "category string, bin int, bin_lower double, bin_upper double, n bigint"
-
 
 def _finite(v):
     return v.isNotNull() & ~F.isnan(v) & (F.abs(v) != F.lit(float("inf")))

@@ -158,12 +158,6 @@ def preview(df: DataFrame, n: int = 5) -> DataFrame:
     return df.orderBy(*order).limit(n)
 
 
-DESCRIBE_ALL_SCHEMA = (
-    "column_name string, count bigint, unique bigint, top string, freq bigint, ts_mean timestamp, "
-    "ts_min timestamp, ts_q1 timestamp, ts_median timestamp, ts_q3 timestamp, ts_max timestamp"
-)
-
-
 def describe_all(df: DataFrame, approx: bool = False) -> DataFrame:
     """One row per column: count; unique/top/freq for text and flags; spread for timestamps.
 

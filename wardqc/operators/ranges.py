@@ -24,8 +24,6 @@ from wardqc.functions.values import col_of, null_nan
 # Largest rule set applied as literals; beyond it masking uses a join.
 MAX_INLINE_RULES = 20_000
 
-RULES_SCHEMA = "rule_set string, category string, lower_limit double, upper_limit double"
-
 
 def normalize_rules(rules: DataFrame) -> DataFrame:
     """One effective range per (rule_set, category), as masking applies repeated rules.

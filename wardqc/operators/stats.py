@@ -32,8 +32,6 @@ from wardqc.functions.values import null_nan
 QUARTILES = (0.25, 0.5, 0.75)
 APPROX_ACCURACY = 10_000
 
-SUMMARY_COLUMNS = ["category", "n", "missing_pct", "min", "mean", "q1", "median", "q3", "max"]
-MEASURE_STATS = ["count", "mean", "std", "min", "q1", "median", "q3", "max"]
 
 
 def quartiles(v: Column, approx: bool = False) -> Column:

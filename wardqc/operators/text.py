@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 
 from wardqc.functions.values import FIRST_UNSIGNED_DECIMAL, extract_first_number, is_plain_number, parse_double
 
-NUMERIC_CHECK_SCHEMA = "rows bigint, bad_values bigint, any_non_numeric boolean, has_numeric_column boolean"
-
 
 def non_numeric_check(df: DataFrame, column: str, numeric_column: str | None = None) -> DataFrame:
     """One row: rows, bad_values (NULL or not a plain number), any_non_numeric and

@@ -51,18 +51,17 @@ class SuiteSpec:
     rule_set: str | None = None
     category: str | None = None
     value: str | None = None
-    steps: tuple[str, ...] = ()
     summary: tuple[str, str] | None = None
     bins: int = 30
     mappings_per_pair: bool = False
 
 
 SUITES: dict[str, SuiteSpec] = {
-    "adt": SuiteSpec(K.ADT, steps=("categories", "overlaps")),
+    "adt": SuiteSpec(K.ADT),
     "hospitalization": SuiteSpec(K.HOSPITALIZATION),
     "labs": SuiteSpec(
         K.LABS, rule_set="labs", category="lab_category", value="lab_value_numeric",
-        steps=("non_numeric", "categories", "outliers"), summary=("lab_category", "lab_value_numeric"),
+        summary=("lab_category", "lab_value_numeric"),
     ),
     "medication_admin_continuous": SuiteSpec(K.MEDICATION_ADMIN_CONTINUOUS, summary=("med_category", "med_dose")),
     "microbiology_culture": SuiteSpec(K.MICROBIOLOGY_CULTURE),
@@ -70,11 +69,11 @@ SUITES: dict[str, SuiteSpec] = {
     "patient_assessments": SuiteSpec(K.PATIENT_ASSESSMENTS),
     "patient_position": SuiteSpec(K.PATIENT_POSITION),
     "respiratory_support": SuiteSpec(
-        K.RESPIRATORY_SUPPORT, rule_set="respiratory_support", steps=("outliers",), mappings_per_pair=True,
+        K.RESPIRATORY_SUPPORT, rule_set="respiratory_support", mappings_per_pair=True,
     ),
     "vitals": SuiteSpec(
         K.VITALS, rule_set="vitals", category="vital_category", value="vital_value",
-        steps=("categories", "outliers"), summary=("vital_category", "vital_value"),
+        summary=("vital_category", "vital_value"),
     ),
 }
 

@@ -7,7 +7,6 @@ arrived file is processed, and returns the written result as a DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
 
 from wardqc import contracts as K
 from wardqc.session import join_path, run_dir
