@@ -66,3 +66,12 @@ def test_describe_all_text_and_times(spark):
     assert (s["count"], s.unique, s.top, s.freq) == (4, 2, "a", 2)
     assert ts["count"] == 3 and ts.unique is None
     assert ts.ts_median.day == 2 and ts.ts_q1.hour == 12 and ts.ts_min.day == 1 and ts.ts_max.day == 3
+
+
+def test_key_sample_keeps_whole_groups_and_ignores_partitioning(spark):
+    df = spark.createDataFrame([(f"p{i % 500}", i) for i in range(5000)], "patient_id string, i int")
+    a = profile.sample_percent(df, 20, seed=3, keys=["patient_id"])
+    b = profile.sample_percent(df.repartition(7), 20, seed=3, keys=["patient_id"])
+    kept = {r.patient_id for r in a.collect()}
+    assert kept == {r.patient_id for r in b.collect()}
+    assert a.count() == 10 * len(kept) and 50 <= len(kept) <= 150

@@ -66,3 +66,11 @@ def test_distributed_quantiles_equal_numpy(spark, rows, parts):
     assert set(got) == set(groups)
     for g, vals in groups.items():
         assert list(got[g]) == pytest.approx(list(np.quantile(vals, [0.25, 0.5, 0.75])))
+
+
+def test_unpivot_measures_makes_flags_numeric_and_keeps_nulls(spark):
+    from wardqc.operators.reshape import unpivot_measures
+
+    df = spark.createDataFrame([("h1", True, float("nan")), ("h2", None, 2.0)], "id string, flag boolean, x double")
+    got = sorted(tuple(r) for r in unpivot_measures(df, ["id"], ["flag", "x"]).collect())
+    assert got == [("h1", "flag", 1.0), ("h1", "x", None), ("h2", "flag", None), ("h2", "x", 2.0)]

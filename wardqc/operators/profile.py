@@ -22,16 +22,24 @@ def q(name: str) -> Column:
     return F.col(f"`{name}`")
 
 
-def sample_percent(df: DataFrame, percent: float | None, seed: int = 0) -> DataFrame:
-    """Seeded Bernoulli sample without replacement: each row kept with probability percent/100.
-
-    Every copy of a repeated row is kept independently.  The same input files,
-    percent and seed give the same rows; None or 100 returns the input.
+def sample_percent(df: DataFrame, percent: float | None, seed: int = 0, keys: list[str] | None = None) -> DataFrame:
+    """Seeded sample without replacement of about percent/100 of the rows.
+
+    Without `keys`, a Bernoulli sample: every row, each copy of a repeated row
+    included, is kept independently; the same input files, percent and seed
+    give the same rows.  With `keys`, whole key groups (say, every row of a
+    sampled patient) are kept or dropped by a hash of the key and the seed, so
+    the choice is the same whatever the partitioning and across tables.
+    None or 100 returns the input.
     """
     if percent is None or percent >= 100:
         return df
     if percent <= 0:
         return df.limit(0)
+    if keys:
+        digest = F.md5(F.concat_ws("\x1f", F.lit(str(seed)), *[q(k).cast("string") for k in keys]))
+        unit = F.conv(F.substring(digest, 1, 12), 16, 10).cast("double") / float(16 ** 12)
+        return df.where(unit < F.lit(percent / 100.0))
     return df.sample(withReplacement=False, fraction=percent / 100.0, seed=seed)
 
 

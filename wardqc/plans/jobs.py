@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardqc import contracts as K
-from wardqc.operators import histograms, intervals, profile, ranges, schema, stats, text, vocabulary
+from wardqc.operators import histograms, intervals, profile, ranges, reshape, schema, stats, text, vocabulary
 from wardqc.plans import dataset, suites
 from wardqc.session import run_dir
 from wardqc.sources import sinks, tables
@@ -244,12 +244,8 @@ def describe_labs_all(spark, folder):
 
 
 def unpivot_respiratory_measures(spark, folder):
-    resp = _flag_as_number(_respiratory(spark, folder))
     ids = ["hospitalization_id", "recorded_dttm", "device_category", "mode_category"]
-    measures = list(K.RESPIRATORY_SUMMARY_MEASURES)
-    return resp.select(*ids, *[F.col(m).cast("double").alias(m) for m in measures]).unpivot(
-        ids, measures, "attribute", "value"
-    )
+    return reshape.unpivot_measures(_respiratory(spark, folder), ids, list(K.RESPIRATORY_SUMMARY_MEASURES))
 
 
 def device_measure_summary(spark, folder):
