@@ -179,3 +179,29 @@ RESPIRATORY_SUMMARY_MEASURES = ("tracheostomy",) + RESPIRATORY_MEASURES
 
 # Measures drawn as ventilator histograms: the ruled ones, without the mean airway pressure.
 VENTILATOR_HISTOGRAM_MEASURES = tuple(m for m in RESPIRATORY_MEASURES if m != "mean_airway_pressure_obs")
+
+# The time at which each event table's row happened, for checks against its stay.
+EVENT_TIMES = {
+    "adt": "in_dttm",
+    "labs": "lab_collect_dttm",
+    "medication_admin_continuous": "admin_dttm",
+    "microbiology_culture": "collect_dttm",
+    "patient_assessments": "recorded_dttm",
+    "patient_position": "recorded_dttm",
+    "respiratory_support": "recorded_dttm",
+    "vitals": "recorded_dttm",
+}
+
+# Foreign keys: (table, column) -> (parent table, parent column).
+FOREIGN_KEYS = {
+    ("adt", "hospitalization_id"): ("hospitalization", "hospitalization_id"),
+    ("hospitalization", "patient_id"): ("patient", "patient_id"),
+    ("labs", "hospitalization_id"): ("hospitalization", "hospitalization_id"),
+    ("medication_admin_continuous", "hospitalization_id"): ("hospitalization", "hospitalization_id"),
+    ("microbiology_culture", "hospitalization_id"): ("hospitalization", "hospitalization_id"),
+    ("patient_assessments", "hospitalization_id"): ("hospitalization", "hospitalization_id"),
+    ("patient_position", "hospitalization_id"): ("hospitalization", "hospitalization_id"),
+    ("patient_position", "patient_id"): ("patient", "patient_id"),
+    ("respiratory_support", "hospitalization_id"): ("hospitalization", "hospitalization_id"),
+    ("vitals", "hospitalization_id"): ("hospitalization", "hospitalization_id"),
+}

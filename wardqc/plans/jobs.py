@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardqc import contracts as K
-from wardqc.operators import histograms, intervals, profile, ranges, reshape, schema, stats, text, vocabulary
+from wardqc.operators import (
+    histograms, integrity, intervals, profile, ranges, reshape, schema, stats, text, vocabulary,
+)
 from wardqc.plans import dataset, suites
 from wardqc.session import run_dir
 from wardqc.sources import sinks, tables
@@ -390,3 +392,40 @@ def export_report_csv(spark, folder):
     written = sinks.write_report(results, run_dir(spark, "vitals-export"), "vitals",
                                  small={"validation_results", "missingness", "category_summary_stats"})
     return sinks.written_counts(spark, written)
+
+
+# Integrity across tables -------------------------------------------------------------------
+
+def referential_integrity_all(spark, folder):
+    """Per foreign key: rows, rows with a key, and rows whose key has no parent row."""
+    parts = []
+    for (table, column), (parent, parent_col) in sorted(K.FOREIGN_KEYS.items()):
+        counts = integrity.orphan_rows(read(spark, folder, table), column, read(spark, folder, parent), parent_col)
+        parts.append(counts.select(F.lit(table).alias("table_name"), F.lit(column).alias("key_column"),
+                                   F.lit(parent).alias("parent_table"), "*"))
+    return _union(parts)
+
+
+def stay_timing_checks(spark, folder):
+    """Per event table: events charted before their stay's admission or after its discharge.
+
+    The hospitalization row counts stays whose discharge precedes their admission.
+    """
+    hosp = read(spark, folder, "hospitalization")
+    windows = integrity.stay_windows(hosp)
+    parts = []
+    for table, time_col in sorted(K.EVENT_TIMES.items()):
+        counts = integrity.events_outside_stay(read(spark, folder, table), time_col, windows)
+        parts.append(counts.select(F.lit(table).alias("table_name"), F.lit(time_col).alias("time_column"), "*"))
+    own = integrity.end_before_start(hosp, "admission_dttm", "discharge_dttm")
+    parts.append(own.select(
+        F.lit("hospitalization").alias("table_name"), F.lit("discharge_dttm").alias("time_column"), "rows",
+        F.col("rows").alias("matched_rows"), F.col("end_before_start").alias("before_admission"),
+        F.lit(0).cast("bigint").alias("after_discharge"),
+    ))
+    return _union(parts)
+
+
+def conflicting_patient_rows(spark, folder):
+    """Patients recorded with more than one differing row."""
+    return integrity.conflicting_versions(read(spark, folder, "patient"), "patient_id")
