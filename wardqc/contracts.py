@@ -205,3 +205,13 @@ FOREIGN_KEYS = {
     ("respiratory_support", "hospitalization_id"): ("hospitalization", "hospitalization_id"),
     ("vitals", "hospitalization_id"): ("hospitalization", "hospitalization_id"),
 }
+
+# Pairs of times within one row where the second must not precede the first.
+TIME_ORDER = (
+    ("adt", "in_dttm", "out_dttm"),
+    ("hospitalization", "admission_dttm", "discharge_dttm"),
+    ("labs", "lab_order_dttm", "lab_collect_dttm"),
+    ("labs", "lab_collect_dttm", "lab_result_dttm"),
+    ("microbiology_culture", "order_dttm", "collect_dttm"),
+    ("microbiology_culture", "collect_dttm", "result_dttm"),
+)

@@ -78,3 +78,26 @@ def conflicting_versions(df: DataFrame, key: str) -> DataFrame:
         .agg(F.sum("__n").cast("bigint").alias("rows"), F.count(F.lit(1)).cast("bigint").alias("versions"))
         .where(F.col("versions") > 1)
     )
+
+
+def key_disagreements(df: DataFrame, key: str, attr: str, parent: DataFrame) -> DataFrame:
+    """One row: rows, rows with a NULL `attr`, and rows whose `attr` differs from the parent's.
+
+    The parent gives each `key` its distinct non-null `attr` values; a row
+    disagrees when its value is not among them.  Rows whose key has no
+    parent are counted as unmatched, not as disagreeing.
+    """
+    per_row = df.groupBy(F.col(key).alias("__k"), F.col(attr).alias("__a")).agg(F.count(F.lit(1)).alias("__n"))
+    pairs = (parent.where(F.col(key).isNotNull() & F.col(attr).isNotNull())
+             .select(F.col(key).alias("__k"), F.col(attr).alias("__a")).distinct())
+    keys = pairs.select("__k").distinct().withColumn("__known", F.lit(True))
+    joined = (per_row.join(keys, "__k", "left")
+              .join(pairs.withColumn("__same", F.lit(True)), ["__k", "__a"], "left"))
+    matched = F.col("__known").isNotNull()
+    return joined.agg(
+        F.coalesce(F.sum("__n"), F.lit(0)).cast("bigint").alias("rows"),
+        F.coalesce(F.sum(F.when(F.col("__a").isNull(), F.col("__n"))), F.lit(0)).cast("bigint").alias("null_rows"),
+        F.coalesce(F.sum(F.when(~matched, F.col("__n"))), F.lit(0)).cast("bigint").alias("unmatched_rows"),
+        F.coalesce(F.sum(F.when(matched & F.col("__a").isNotNull() & F.col("__same").isNull(), F.col("__n"))),
+                   F.lit(0)).cast("bigint").alias("disagreeing_rows"),
+    )

@@ -37,10 +37,10 @@ def attach_parent_key(df: DataFrame, parent: DataFrame | None, on: str = "hospit
     """Adds `key` from `parent` by an exact left join on `on`, unless `df` already has it.
 
     Parent pairs are the distinct non-null (on, key) values, so repeated parent
-    rows never multiply a row; NULL ids never match.  The parent is reduced by
-    a grouping on `on` alone, so the join reuses that partitioning instead of
-    shuffling the parent twice.  With `check`, a missing parent, or a result in
-    which no row got a key, raises ParentKeyError.
+    rows never multiply a row; NULL ids never match.  Adaptive execution
+    broadcasts the pairs when they are small and splits a skewed stay
+    otherwise.  With `check`, a missing parent, or a result in which no row got
+    a key, raises ParentKeyError.
     """
     if key in df.columns:
         return df
@@ -48,9 +48,8 @@ def attach_parent_key(df: DataFrame, parent: DataFrame | None, on: str = "hospit
         raise ParentKeyError(f"{key} is absent and no parent table provides it")
     pairs = (
         parent.where(F.col(on).isNotNull() & F.col(key).isNotNull())
-        .groupBy(on)
-        .agg(F.collect_set(F.col(key).cast("string")).alias("__keys"))
-        .select(on, F.explode("__keys").alias(key))
+        .select(on, F.col(key).cast("string").alias(key))
+        .distinct()
     )
     joined = df.join(pairs, on, "left").select(*df.columns, key)
     if check and joined.where(F.col(key).isNotNull()).limit(1).count() == 0:

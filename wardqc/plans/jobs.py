@@ -429,3 +429,20 @@ def stay_timing_checks(spark, folder):
 def conflicting_patient_rows(spark, folder):
     """Patients recorded with more than one differing row."""
     return integrity.conflicting_versions(read(spark, folder, "patient"), "patient_id")
+
+
+def time_order_checks(spark, folder):
+    """Per pair of times within a row: rows whose later time precedes the earlier one."""
+    parts = []
+    for table, first, second in K.TIME_ORDER:
+        counts = integrity.end_before_start(read(spark, folder, table), first, second)
+        parts.append(counts.select(F.lit(table).alias("table_name"), F.lit(first).alias("first_column"),
+                                   F.lit(second).alias("second_column"), "rows",
+                                   F.col("end_before_start").alias("out_of_order_rows")))
+    return _union(parts)
+
+
+def position_patient_mismatch(spark, folder):
+    """Position rows whose patient id is missing or differs from their stay's patient."""
+    return integrity.key_disagreements(read(spark, folder, "patient_position"), "hospitalization_id", "patient_id",
+                                       read(spark, folder, "hospitalization"))
