@@ -58,16 +58,19 @@ def value_counts(df: DataFrame, groups: list[str], value: Column) -> DataFrame:
 
 def quantiles_from_counts(counts: DataFrame, groups: list[str], probs=QUARTILES,
                           partitions: int | None = None) -> DataFrame:
-    """Exact quantiles per group from (groups..., __v, __c) counts of non-null values.
+    """Exact quantiles per group from (groups..., __v, __c) value counts; NULL values are ignored.
 
     Returns (groups..., __q0, __q1, ...), one row per group that has values.
     """
     spark = counts.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    vals = counts.where(F.col("__v").isNotNull())
-    ranged = vals.repartitionByRange(n_parts, *groups, "__v").withColumn("__pid", F.spark_partition_id())
+    # NULL values stay in as zero-weight rows rather than being filtered out:
+    # every consumer of `counts` then shares one plan, and its shuffle is reused.
+    weight = F.when(F.col("__v").isNotNull(), F.col("__c")).otherwise(F.lit(0))
+    ranged = (counts.repartitionByRange(n_parts, *groups, "__v")
+              .withColumn("__pid", F.spark_partition_id()).withColumn("__w", weight))
 
-    per_part = ranged.groupBy("__pid", *groups).agg(F.sum("__c").alias("__pc"))
+    per_part = ranged.groupBy("__pid", *groups).agg(F.sum("__w").alias("__pc"))
     by_group = Window.partitionBy(*groups)
     upto = by_group.orderBy("__pid").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     offsets = per_part.select(
@@ -78,10 +81,10 @@ def quantiles_from_counts(counts: DataFrame, groups: list[str], probs=QUARTILES,
 
     inside = Window.partitionBy("__pid", *groups).orderBy("__v").rowsBetween(Window.unboundedPreceding,
                                                                              Window.currentRow)
-    run = ranged.withColumn("__cum", F.sum("__c").over(inside))
+    run = ranged.withColumn("__cum", F.sum("__w").over(inside))
     located = _join(run, offsets, ["__pid", *groups])
     end = F.col("__off") + F.col("__cum")
-    start = end - F.col("__c")
+    start = end - F.col("__w")
     n = F.col("__n")
 
     hits, aggs = [], [F.max("__n").alias("__n")]
@@ -119,7 +122,7 @@ def _moments(counts: DataFrame, groups: list[str], with_std: bool) -> DataFrame:
     if not with_std:
         return stats
     means = stats.select(*groups, F.col("mean").alias("__mean"))
-    dev = _join(counts.where(v.isNotNull()), means, groups).groupBy(*groups).agg(
+    dev = _join(counts, means, groups).groupBy(*groups).agg(
         F.sum(c * (v - F.col("__mean")) * (v - F.col("__mean"))).alias("__ss")
     )
     return _join(stats, dev, groups, "left").select(
