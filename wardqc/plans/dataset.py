@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardqc import contracts as K
 from wardqc.plans import suites
 from wardqc.session import join_path
-from wardqc.sources import tables
+from wardqc.sources import sinks, tables
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -38,6 +38,8 @@ def run_dataset(spark: SparkSession, paths: list[str], out_dir: str, percent: fl
     Every table's report folders are written under `out_dir`, and the
     findings of all tables are returned from the written findings tables.
     Suites are independent, so `parallelism` of them are submitted at once.
+    The combined findings, with their summaries and advice, are also written
+    as the CSV folder `dataset_findings`.
     """
     loaded = tables.load_tables(spark, paths)
     rules = loaded.get(K.RULES_TABLE)
@@ -63,4 +65,6 @@ def run_dataset(spark: SparkSession, paths: list[str], out_dir: str, percent: fl
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         list(pool.map(run_one, names))
     done_paths = [join_path(out_dir, "_findings", t) for t in names]
-    return spark.read.schema(suites.FINDINGS_SCHEMA).parquet(*done_paths).select(*suites.FINDING_COLUMNS)
+    findings = spark.read.schema(suites.FINDINGS_SCHEMA).parquet(*done_paths)
+    sinks.write_csv(findings.orderBy("table_name", "seq"), join_path(out_dir, "dataset_findings"), single_file=True)
+    return findings.select(*suites.FINDING_COLUMNS)

@@ -11,6 +11,8 @@ repeating rows:
 * running totals and the category summary are streaming aggregations whose
   state lives in the checkpoint's state store; each batch overwrites the
   small result table with the current aggregate;
+* `files_per_trigger` bounds each micro-batch (one file keeps strict file
+  order; raise it for large backlogs);
 * the duplicate count appends each batch's distinct-row counts under its
   batch id (overwriting a replayed batch), and the final count is one
   aggregation over those increments, so a repeat counts however late it
@@ -57,18 +59,19 @@ def _run(query: StreamingQuery) -> None:
 
 
 def mask_vitals_stream(spark: SparkSession, source: str, rules: DataFrame, sink: str, checkpoint: str,
-                       available_now: bool = True) -> StreamingQuery:
+                       available_now: bool = True, files_per_trigger: int = 1) -> StreamingQuery:
     """Masks vital values outside their category's range and appends rows to `sink`."""
     limits = ranges.rule_limits(rules, "vitals")
-    masked = ranges.mask_outliers_long(read_stream(spark, source), limits, "vital_category", "vital_value")
+    rows = read_stream(spark, source, files_per_trigger)
+    masked = ranges.mask_outliers_long(rows, limits, "vital_category", "vital_value")
     w = masked.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
     return (w.trigger(availableNow=True) if available_now else w).outputMode("append").start()
 
 
 def labs_numeric_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                        available_now: bool = True) -> StreamingQuery:
+                        available_now: bool = True, files_per_trigger: int = 1) -> StreamingQuery:
     """Adds lab_value_numeric (first unsigned decimal in the text) and appends rows to `sink`."""
-    labs = read_stream(spark, source)
+    labs = read_stream(spark, source, files_per_trigger)
     typed = labs.withColumn("lab_value_numeric", extract_first_number(F.col("lab_value")))
     w = typed.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
     return (w.trigger(availableNow=True) if available_now else w).outputMode("append").start()
@@ -81,17 +84,18 @@ def _overwrite_each_batch(target: str):
 
 
 def vital_outlier_totals_stream(spark: SparkSession, source: str, rules: DataFrame, target: str, checkpoint: str,
-                                available_now: bool = True) -> StreamingQuery:
+                                available_now: bool = True, files_per_trigger: int = 1) -> StreamingQuery:
     """Keeps (total_rows, outlier_count, outlier_ratio) of all arrived vitals in `target`."""
     limits = ranges.rule_limits(rules, "vitals")
-    totals = ranges.outlier_totals_long(read_stream(spark, source), limits, "vital_category", "vital_value")
+    rows = read_stream(spark, source, files_per_trigger)
+    totals = ranges.outlier_totals_long(rows, limits, "vital_category", "vital_value")
     w = (totals.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
          .foreachBatch(_overwrite_each_batch(target)))
     return (w.trigger(availableNow=True) if available_now else w).start()
 
 
 def vital_category_summary_stream(spark: SparkSession, source: str, target: str, checkpoint: str,
-                                  available_now: bool = True) -> StreamingQuery:
+                                  available_now: bool = True, files_per_trigger: int = 1) -> StreamingQuery:
     """Keeps the per-category vital summary of all arrived rows in `target`.
 
     The stream's state is the count of every distinct (category, value) pair,
@@ -99,9 +103,9 @@ def vital_category_summary_stream(spark: SparkSession, source: str, target: str,
     from those counts exactly as the batch job does and rewrites the table.
     """
     v = F.nanvl(F.col("vital_value"), F.lit(None).cast("double"))
-    counts = stats.value_counts(
-        read_stream(spark, source).select(F.col("vital_category").alias("category"), "vital_value"), ["category"], v
-    )
+    rows = read_stream(spark, source, files_per_trigger).select(F.col("vital_category").alias("category"),
+                                                                "vital_value")
+    counts = stats.value_counts(rows, ["category"], v)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         grouped = stats.summary_from_counts(batch, ["category"])
@@ -112,9 +116,9 @@ def vital_category_summary_stream(spark: SparkSession, source: str, target: str,
 
 
 def vitals_duplicate_increments_stream(spark: SparkSession, source: str, target: str, checkpoint: str,
-                                       available_now: bool = True) -> StreamingQuery:
+                                       available_now: bool = True, files_per_trigger: int = 1) -> StreamingQuery:
     """Appends each batch's (row, copies) counts under `target/batch_id=<id>`."""
-    stream = read_stream(spark, source)
+    stream = read_stream(spark, source, files_per_trigger)
     cols = stream.columns
 
     def write(batch: DataFrame, batch_id: int) -> None:
