@@ -54,7 +54,7 @@ def rows_of(pdf: pd.DataFrame, columns: list[str]) -> list[tuple]:
         for v in rec:
             if v is pd.NaT:
                 v = None
-            elif v is not None and not isinstance(v, (str, bytes, bool)) and pd.isna(v) if not isinstance(v, (list, tuple)) else False:
+            elif v is not None and not isinstance(v, (str, bytes, bool, list, tuple)) and pd.isna(v):
                 v = None
             cells.append(_norm_cell(v))
         out.append(tuple(cells))

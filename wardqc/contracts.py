@@ -164,7 +164,10 @@ DATA_TABLES: dict[str, Contract] = {
     )
 }
 
-CONTRACTS: dict[str, Contract] = {**DATA_TABLES, ENCOUNTER_DEMOGRAPHIC_DISPOSITION.name: ENCOUNTER_DEMOGRAPHIC_DISPOSITION}
+CONTRACTS: dict[str, Contract] = {
+    **DATA_TABLES,
+    ENCOUNTER_DEMOGRAPHIC_DISPOSITION.name: ENCOUNTER_DEMOGRAPHIC_DISPOSITION,
+}
 
 RULES_TABLE = "outlier_thresholds"
 

@@ -183,7 +183,8 @@ def mask_outliers_wide(df: DataFrame, limits: Limits) -> DataFrame:
     repl = {}
     for c, (lo, hi) in ruled.items():
         v = null_nan(F.col(c))
-        repl[c] = F.when(is_outlier(v, F.lit(lo).cast("double"), F.lit(hi).cast("double")), F.lit(None).cast("double")).otherwise(v)
+        outside = is_outlier(v, F.lit(lo).cast("double"), F.lit(hi).cast("double"))
+        repl[c] = F.when(outside, F.lit(None).cast("double")).otherwise(v)
     return df.withColumns(repl) if repl else df
 
 
@@ -208,8 +209,10 @@ def outlier_details_wide(df: DataFrame, limits: Limits, keep: list[str]) -> Data
     """
     ruled = wide_limits(limits, df.columns)
     if not ruled:
-        return df.select(*keep, F.lit(None).cast("string").alias("attribute"), F.lit(None).cast("double").alias("value"),
-                         F.lit(None).cast("double").alias("lower_limit"), F.lit(None).cast("double").alias("upper_limit")).limit(0)
+        empty = [F.lit(None).cast("string").alias("attribute")] + [
+            F.lit(None).cast("double").alias(c) for c in ("value", "lower_limit", "upper_limit")
+        ]
+        return df.select(*keep, *empty).limit(0)
     return df.select(*keep, F.inline(_outlier_cells(ruled)))
 
 

@@ -161,13 +161,13 @@ def run_suite(
                                                          _limit_expr(limits, "lab_category", "upper_limit")))
                             .alias(f"out_{label}"))
         elif limits is not None:
-            aggs.append(F.count_if(ranges.is_outlier(F.col("lab_value_numeric"),
-                                                     _limit_expr(limits, "lab_category", "lower_limit"),
-                                                     _limit_expr(limits, "lab_category", "upper_limit"))).alias("out_given"))
+            given = ranges.is_outlier(F.col("lab_value_numeric"), _limit_expr(limits, "lab_category", "lower_limit"),
+                                      _limit_expr(limits, "lab_category", "upper_limit"))
+            aggs.append(F.count_if(given).alias("out_given"))
     elif table == "vitals" and limits is not None:
-        aggs.append(F.count_if(ranges.is_outlier(F.col("vital_value"),
-                                                 _limit_expr(limits, "vital_category", "lower_limit"),
-                                                 _limit_expr(limits, "vital_category", "upper_limit"))).alias("outliers"))
+        outside = ranges.is_outlier(F.col("vital_value"), _limit_expr(limits, "vital_category", "lower_limit"),
+                                    _limit_expr(limits, "vital_category", "upper_limit"))
+        aggs.append(F.count_if(outside).alias("outliers"))
     elif table == "respiratory_support" and limits is not None:
         ruled = ranges.wide_limits(limits, conformed.columns)
         cells = [F.count_if(ranges.is_outlier(c, F.lit(lo).cast("double"), F.lit(hi).cast("double")))
