@@ -169,86 +169,78 @@ def preview(df: DataFrame, n: int = 5) -> DataFrame:
 def describe_all(df: DataFrame, approx: bool = False) -> DataFrame:
     """One row per column: count; unique/top/freq for text and flags; spread for timestamps.
 
-    Text columns are counted through one grouped (column, value) count, which
-    partially aggregates before the shuffle; `top` takes the most frequent
-    value with ties to the smallest.  Timestamp quantiles interpolate on
-    microseconds and are truncated to the microsecond.
+    Two passes over disjoint columns, each reduced to distinct (column, value)
+    counts by partial aggregation before any shuffle: text-like columns give
+    count, unique, top (most frequent, ties to the smallest value) and freq;
+    timestamp columns give count, extremes, the exact mean (microseconds summed
+    as decimals) and quartiles by distributed selection, truncated to the
+    microsecond.  Columns of other types report their count only.  Empty or
+    all-null columns have count 0 and NULL elsewhere.
     """
-    fields = df.schema.fields
-    text = [f.name for f in fields if isinstance(f.dataType, (T.StringType, T.BooleanType))]
-    times = [f.name for f in fields if isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType, T.DateType))]
-
-    counts = df.agg(*[F.count(q(f.name)).alias(f"__c{i}") for i, f in enumerate(fields)])
-    base = counts.select(F.inline(F.array(*[
-        F.struct(F.lit(i).alias("__pos"), F.lit(f.name).alias("column_name"), F.col(f"__c{i}").alias("count"))
-        for i, f in enumerate(fields)
-    ])))
-
-    if text:
-        cells = F.array(*[F.struct(F.lit(c).alias("column_name"), q(c).cast("string").alias("value")) for c in text])
-        vc = (
-            df.select(F.inline(cells))
-            .where(F.col("value").isNotNull())
-            .groupBy("column_name", "value")
-            .agg(F.count(F.lit(1)).alias("__n"))
-        )
-        cat = vc.groupBy("column_name").agg(
-            F.count(F.lit(1)).alias("unique"),
-            F.min(F.struct((-F.col("__n")).alias("neg"), F.col("value").alias("value"))).alias("__best"),
-        ).select(
-            "column_name",
-            "unique",
-            F.col("__best.value").alias("top"),
-            (-F.col("__best.neg")).alias("freq"),
-        )
-        base = base.join(cat, "column_name", "left")
-    else:
-        base = base.select("*", F.lit(None).cast("bigint").alias("unique"), F.lit(None).cast("string").alias("top"),
-                           F.lit(None).cast("bigint").alias("freq"))
+    from wardqc.functions.values import to_timestamp_utc
+    from wardqc.operators import stats
 
+    fields = df.schema.fields
+    spark = df.sparkSession
+    times = [f for f in fields if isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType, T.DateType))]
+    others = [f for f in fields if f not in times]
+    texty = {f.name for f in others if isinstance(f.dataType, (T.StringType, T.BooleanType))}
+    order = spark.createDataFrame([(i, f.name) for i, f in enumerate(fields)], "__pos int, column_name string")
     ts_fields = ["ts_mean", "ts_min", "ts_q1", "ts_median", "ts_q3", "ts_max"]
-    if times:
-        from wardqc.functions.values import to_timestamp_utc
-        from wardqc.operators import stats
-
-        dtype = {f.name: f.dataType for f in fields}
-        micros = {c: F.unix_micros(to_timestamp_utc(q(c), dtype[c])) for c in times}
-        aggs = []
-        for i, c in enumerate(times):
-            aggs += [
-                # Exact mean: epoch microseconds summed as decimals, not doubles.
-                F.avg(micros[c].cast("decimal(38,0)")).alias(f"__mean{i}"),
-                F.min(micros[c]).alias(f"__min{i}"),
-                F.max(micros[c]).alias(f"__max{i}"),
-            ]
-
-        def ts(x: Column) -> Column:
-            return F.timestamp_micros(F.floor(x).cast("bigint"))
 
-        spread = df.agg(*aggs).select(F.inline(F.array(*[
-            F.struct(
-                F.lit(c).alias("column_name"),
-                ts(F.col(f"__mean{i}")).alias("ts_mean"),
-                F.timestamp_micros(F.col(f"__min{i}")).alias("ts_min"),
-                F.timestamp_micros(F.col(f"__max{i}")).alias("ts_max"),
-            )
-            for i, c in enumerate(times)
-        ])))
-        cells = F.array(*[F.struct(F.lit(c).alias("column_name"), micros[c].alias("__x")) for c in times])
+    parts = []
+    if others:
+        cells = F.array(*[F.struct(F.lit(f.name).alias("column_name"), q(f.name).cast("string").alias("value"))
+                          for f in others])
+        vc = df.select(F.inline(cells)).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("__n"))
+        live = F.col("value").isNotNull()
+        text = vc.groupBy("column_name").agg(
+            F.sum(F.when(live, F.col("__n")).otherwise(F.lit(0))).alias("count"),
+            F.count(F.when(live, F.lit(1))).alias("unique"),
+            F.min(F.when(live, F.struct((-F.col("__n")).alias("neg"), F.col("value").alias("value")))).alias("__b"),
+        )
+        is_text = F.col("column_name").isin(list(texty)) if texty else F.lit(False)
+        parts.append(text.select(
+            "column_name", "count",
+            F.when(is_text & (F.col("count") > 0), F.col("unique")).alias("unique"),
+            F.when(is_text, F.col("__b.value")).alias("top"),
+            F.when(is_text, -F.col("__b.neg")).alias("freq"),
+            *[F.lit(None).cast("timestamp").alias(t) for t in ts_fields],
+        ))
+    if times:
+        cells = F.array(*[F.struct(F.lit(f.name).alias("column_name"),
+                                   F.unix_micros(to_timestamp_utc(q(f.name), f.dataType)).alias("__x"))
+                          for f in times])
         long = df.select(F.inline(cells))
+        counts = stats.value_counts(long, ["column_name"], F.col("__x"))
+        v, c = F.col("__v"), F.col("__c")
+        spread = counts.groupBy("column_name").agg(
+            F.sum(F.when(v.isNotNull(), c).otherwise(F.lit(0))).alias("count"),
+            F.min("__v").alias("__min"),
+            F.max("__v").alias("__max"),
+            F.try_divide(F.sum(v.cast("decimal(38,0)") * c), F.sum(F.when(v.isNotNull(), c))).alias("__mean"),
+        )
         if approx:
             qs = long.groupBy("column_name").agg(stats.quartiles(F.col("__x").cast("double"), True).alias("__qa"))
             qs = qs.select("column_name", *[F.col("__qa")[i].alias(f"__q{i}") for i in range(3)])
         else:
-            qs = stats.quantiles_from_counts(stats.value_counts(long, ["column_name"], F.col("__x")), ["column_name"])
-        spread = spread.join(qs, "column_name", "left").select(
-            "column_name", "ts_mean", "ts_min", ts(F.col("__q0")).alias("ts_q1"), ts(F.col("__q1")).alias("ts_median"),
-            ts(F.col("__q2")).alias("ts_q3"), "ts_max",
-        )
-        base = base.join(spread, "column_name", "left")
-    else:
-        base = base.select("*", *[F.lit(None).cast("timestamp").alias(t) for t in ts_fields])
+            qs = stats.quantiles_from_counts(counts, ["column_name"])
 
-    return base.orderBy("__pos").select(
-        "column_name", "count", "unique", "top", "freq", *ts_fields
+        def ts(x):
+            return F.timestamp_micros(F.floor(x).cast("bigint"))
+
+        parts.append(spread.join(qs, "column_name", "left").select(
+            "column_name", "count",
+            F.lit(None).cast("bigint").alias("unique"), F.lit(None).cast("string").alias("top"),
+            F.lit(None).cast("bigint").alias("freq"),
+            ts(F.col("__mean")).alias("ts_mean"), F.timestamp_micros(F.col("__min")).alias("ts_min"),
+            ts(F.col("__q0")).alias("ts_q1"), ts(F.col("__q1")).alias("ts_median"), ts(F.col("__q2")).alias("ts_q3"),
+            F.timestamp_micros(F.col("__max")).alias("ts_max"),
+        ))
+    described = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return order.join(described, "column_name", "left").orderBy("__pos").select(
+        "column_name",
+        F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),
+        F.col("unique").cast("bigint").alias("unique"), "top", F.col("freq").cast("bigint").alias("freq"),
+        *ts_fields,
     )
