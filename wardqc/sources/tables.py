@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardqc.contracts import CONTRACTS
+from wardqc.session import join_path
 from wardqc.sources.text_tables import read_csv, read_fixed_width
 
 READERS = (".csv", ".parquet", ".fst")
@@ -72,3 +73,12 @@ def dataset_summary(tables: dict[str, DataFrame]) -> DataFrame:
 def table_paths(folder: str, names: list[str], suffix: str = ".parquet") -> list[str]:
     return [os.path.join(folder, f"{n}{suffix}") if "://" not in folder else f"{folder.rstrip('/')}/{n}{suffix}"
             for n in names]
+
+
+def list_table_files(spark: SparkSession, folder: str) -> list[str]:
+    """Table files (known suffixes) directly inside a folder, on any Hadoop-supported storage."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = sorted(str(st.getPath().getName()) for st in fs.listStatus(root))
+    return [join_path(folder, n) for n in names if n.lower().endswith(READERS)]
