@@ -22,12 +22,6 @@ DAY_MICROS = 86_400 * 1_000_000
 # Bucket for stays without a start time; they sort after every dated stay.
 _NULL_START_BUCKET = 2**62
 
-OVERLAP_COLUMNS = [
-    "patient_id", "location_name", "location_category", "next_location_name",
-    "next_location_category", "in_dttm", "out_dttm", "next_in_dttm",
-]
-
-
 class ParentKeyError(ValueError):
     """The parent key cannot be attached."""
 
