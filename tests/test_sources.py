@@ -65,3 +65,20 @@ def test_report_folders_round_trip(spark, tmp_path):
     written = sinks.write_report({"missingness": df}, str(tmp_path), "vitals")
     assert list(written) == ["vitals_missingness"]
     assert [tuple(r) for r in sinks.written_counts(spark, written).collect()] == [("vitals_missingness", 2)]
+
+
+def test_nanosecond_parquet_is_read_as_micro_timestamps(spark, tmp_path):
+    import pandas as pd
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    # Made-up rows written the way pandas stores times: nanoseconds, UTC.
+    times = pd.to_datetime(["2024-01-01 10:00:00.123456789", None], utc=True)
+    table = pa.table({"id": ["a", "b"], "t": pa.array(times, type=pa.timestamp("ns", tz="UTC")), "n": [1, 2]})
+    path = str(tmp_path / "ns.parquet")
+    pq.write_table(table, path)
+    assert tables.nanosecond_columns(spark, path) == ["t"]
+    df = tables.read_parquet(spark, path)
+    assert dict(df.dtypes)["t"] == "timestamp" and dict(df.dtypes)["n"] == "bigint"
+    got = [r[0] for r in df.orderBy("id").selectExpr("unix_micros(t)").collect()]
+    assert got == [1704103200123456, None]

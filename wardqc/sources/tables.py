@@ -24,9 +24,45 @@ def table_name(path: str) -> str:
     return base.split(".", 1)[0]
 
 
+NANOS_AS_LONG = "spark.sql.legacy.parquet.nanosAsLong"
+
+
+def nanosecond_columns(spark: SparkSession, path: str) -> list[str]:
+    """Top-level columns stored as nanosecond timestamps, from the footer of the first file."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(conf)
+    target = root
+    if fs.getFileStatus(root).isDirectory():
+        files = sorted((st.getPath() for st in fs.listStatus(root) if st.getPath().getName().endswith(".parquet")),
+                       key=lambda x: str(x))
+        if not files:
+            return []
+        target = files[0]
+    reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(
+        jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(target, conf))
+    try:
+        fields = reader.getFooter().getFileMetaData().getSchema().getFields()
+        return [str(f.getName()) for f in fields
+                if f.isPrimitive() and "TIMESTAMP(NANOS" in str(f.getLogicalTypeAnnotation())]
+    finally:
+        reader.close()
+
+
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """Parquet with its stored types."""
-    return spark.read.parquet(path)
+    """Parquet with its stored types; nanosecond timestamps become microsecond UTC timestamps.
+
+    Spark rejects nanosecond timestamps unless it reads them as whole
+    nanoseconds; when a file has such columns, that session setting is
+    switched on and the columns are converted, truncating to the microsecond.
+    """
+    nanos = nanosecond_columns(spark, path)
+    if not nanos:
+        return spark.read.parquet(path)
+    spark.conf.set(NANOS_AS_LONG, "true")
+    df = spark.read.parquet(path)
+    return df.withColumns({c: F.timestamp_micros(F.floor(F.col(c) / F.lit(1000)).cast("bigint")) for c in nanos})
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
