@@ -54,7 +54,7 @@ def test_approx_quartiles_stay_within_rank_bound(spark):
 
 @settings(max_examples=10, deadline=None)
 @given(st.lists(st.tuples(st.sampled_from(["hot", "a", "b", None]), st.integers(-5, 40)), min_size=1, max_size=120),
-       st.sampled_from([1, 3, 8]))
+       st.sampled_from([None, 1, 3, 8]))
 def test_distributed_quantiles_equal_numpy(spark, rows, parts):
     # The "hot" group takes most rows, with many ties, as a skewed category would.
     df = spark.createDataFrame([(g, float(v)) for g, v in rows], "g string, v double")

@@ -62,13 +62,14 @@ def quantiles_from_counts(counts: DataFrame, groups: list[str], probs=QUARTILES,
 
     Returns (groups..., __q0, __q1, ...), one row per group that has values.
     """
-    spark = counts.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # NULL values stay in as zero-weight rows rather than being filtered out:
     # every consumer of `counts` then shares one plan, and its shuffle is reused.
     weight = F.when(F.col("__v").isNotNull(), F.col("__c")).otherwise(F.lit(0))
-    ranged = (counts.repartitionByRange(n_parts, *groups, "__v")
-              .withColumn("__pid", F.spark_partition_id()).withColumn("__w", weight))
+    # Without an explicit count, adaptive execution may coalesce the range
+    # partitions; it merges only adjacent ranges, so partition ids stay ordered.
+    ranged = counts.repartitionByRange(partitions, *groups, "__v") if partitions else \
+        counts.repartitionByRange(*groups, "__v")
+    ranged = ranged.withColumn("__pid", F.spark_partition_id()).withColumn("__w", weight)
 
     per_part = ranged.groupBy("__pid", *groups).agg(F.sum("__w").alias("__pc"))
     by_group = Window.partitionBy(*groups)
