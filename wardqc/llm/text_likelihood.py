@@ -84,9 +84,11 @@ class ContextTree:
     def __init__(self, counted: list[tuple[np.ndarray, np.ndarray]]):
         self.levels: list[Level] = []
         for depth, (keys, n) in enumerate(counted):
-            ids, place = np.unique(np.concatenate([node_ids(keys, depth, bit) for bit in range(8)]), return_inverse=True)
-            sides = np.concatenate([decided(keys, bit) for bit in range(8)])
-            zeros, ones = np.bincount(2 * place + sides, np.tile(n, 8), 2 * len(ids)).reshape(-1, 2).T
+            ids = np.unique(np.concatenate([node_ids(keys, depth, bit) for bit in range(8)]))
+            sides = np.zeros(2 * len(ids))
+            for bit in range(8):
+                sides += np.bincount(2 * ids.searchsorted(node_ids(keys, depth, bit)) + decided(keys, bit), n, 2 * len(ids))
+            zeros, ones = sides[0::2], sides[1::2]
             own = log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - np.log(np.pi) - log_gamma(zeros + ones + 1)
             self.levels.append(Level(ids, ((ones + 0.5) / (zeros + ones + 1)).astype(np.float32), own))
         # From the longest contexts up, a block's probability is half the own estimate's and half the children's product.
