@@ -1,7 +1,7 @@
 import os
 import shutil
 
-from wardqc.plans import dataset, suites
+from wardqc.plans import dataset, jobs, suites
 
 TABLES = ["adt", "hospitalization", "labs", "medication_admin_continuous", "microbiology_culture", "patient",
           "patient_assessments", "patient_position", "respiratory_support", "vitals", "outlier_thresholds"]
@@ -45,9 +45,22 @@ def test_dataset_run_reports_absent_and_failing_tables_and_restarts(spark, odd,
     assert got[("patient_position", "suite")] == ("error", None)
     assert got[("vitals", "outliers")][0] in ("pass", "warn")
 
-    def boom(*a, **k):
-        raise AssertionError("a finished table was run again")
+    ran = []
+    run_suite = suites.run_suite
+    monkeypatch.setattr(suites, "run_suite", lambda spark, table, *a, **k: ran.append(table) or run_suite(spark, table, *a, **k))
+    shutil.copy(os.path.join(odd, "patient.parquet"), src / "patient.parquet")
+    again = {(r.table_name, r.check_name): (r.status, r.n)
+             for r in dataset.run_dataset(spark, [*paths, str(src / "patient.parquet")], out).collect()}
+    assert sorted(ran) == ["patient", "patient_position"]
+    assert again[("patient_position", "suite")] == ("error", None)
+    assert ("patient", "table") not in again and again[("patient", "duplicates")][0] in ("pass", "warn")
+    assert {k: v for k, v in again.items() if k[0] != "patient"} == {k: v for k, v in got.items() if k[0] != "patient"}
 
-    monkeypatch.setattr(suites, "run_suite", boom)
-    again = {(r.table_name, r.check_name): (r.status, r.n) for r in dataset.run_dataset(spark, paths, out).collect()}
-    assert again == got
+
+def test_dataset_run_survives_absent_and_corrupt_files(spark, odd, tmp_path):
+    for t in TABLES[3:]:
+        shutil.copy(os.path.join(odd, f"{t}.parquet"), tmp_path / f"{t}.parquet")
+    (tmp_path / "adt.parquet").write_bytes(b"made up for the test: not a Parquet file")
+    got = {(r.table_name, r.check_name): r.status for r in jobs.qc_dataset_run(spark, str(tmp_path)).collect()}
+    assert got[("adt", "suite")] == "error" and got[("labs", "table")] == "skipped"
+    assert got[("vitals", "duplicates")] in ("pass", "warn")

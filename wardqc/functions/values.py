@@ -95,7 +95,7 @@ def to_long(c, dtype: T.DataType) -> Column:
     c = col_of(c)
     if isinstance(dtype, T.StringType):
         t = strip_space(c)
-        return F.when(t.rlike(DECIMAL_NUMBER), t.try_cast("decimal(38,9)").try_cast("bigint"))
+        return F.when(t.rlike(DECIMAL_NUMBER), F.regexp_extract(t, "^([+-]?[0-9]+)", 1).try_cast("bigint"))
     if isinstance(dtype, FLOATING):
         return F.when(~F.isnan(c), c.try_cast("bigint"))
     if isinstance(dtype, T.BooleanType):

@@ -60,7 +60,10 @@ class Limits:
         return self.rules_df is None
 
     def keys(self) -> list[str]:
-        return sorted(self.by_key)
+        """Every category that has a rule, whatever the size of the rule set."""
+        if self.inline:
+            return sorted(self.by_key)
+        return sorted(r["category"] for r in self.rules_df.select("category").collect())
 
 
 def rule_limits(rules: DataFrame, rule_set: str, category_col: str = "category") -> Limits:
@@ -171,9 +174,10 @@ def outlier_summary_long(df: DataFrame, limits: Limits, category: str, value: st
 
 def wide_limits(limits: Limits, columns: list[str]) -> dict[str, tuple]:
     """Rules that name existing columns; rules for absent columns are skipped."""
-    if not limits.inline:
-        raise ValueError("wide rules must be small enough to inline")
     present = set(columns)
+    if not limits.inline:
+        named = limits.rules_df.where(F.col("category").isin(list(columns))).collect()
+        return {r["category"]: (r["lower_limit"], r["upper_limit"]) for r in named}
     return {k: v for k, v in limits.by_key.items() if k in present}
 
 

@@ -31,7 +31,8 @@ from wardqc.functions.values import null_nan
 
 QUARTILES = (0.25, 0.5, 0.75)
 APPROX_ACCURACY = 10_000
-
+#: Ranges into which the exact quantiles split each group's values.
+VALUE_RANGES = 1024
 
 
 def quartiles(v: Column, approx: bool = False) -> Column:
@@ -60,16 +61,27 @@ def quantiles_from_counts(counts: DataFrame, groups: list[str], probs=QUARTILES,
                           partitions: int | None = None) -> DataFrame:
     """Exact quantiles per group from (groups..., __v, __c) value counts; NULL values are ignored.
 
+    Each group's values are split into `partitions` ranges between its extremes,
+    so a large group spans many tasks; totals per range tell which ranges hold
+    the wanted ranks.  A value's range depends on the data alone, never on how
+    Spark lays out partitions.
+
     Returns (groups..., __q0, __q1, ...), one row per group that has values.
     """
     # NULL values stay in as zero-weight rows rather than being filtered out:
     # every consumer of `counts` then shares one plan, and its shuffle is reused.
     weight = F.when(F.col("__v").isNotNull(), F.col("__c")).otherwise(F.lit(0))
-    # Without an explicit count, adaptive execution may coalesce the range
-    # partitions; it merges only adjacent ranges, so partition ids stay ordered.
-    ranged = counts.repartitionByRange(partitions, *groups, "__v") if partitions else \
-        counts.repartitionByRange(*groups, "__v")
-    ranged = ranged.withColumn("__pid", F.spark_partition_id()).withColumn("__w", weight)
+    # Fourth roots keep a few extreme readings from stretching the ranges; square roots round monotonically.
+    v = F.col("__v").cast("double")
+    place = F.signum(v) * F.sqrt(F.sqrt(F.abs(v)))
+    # Asking for the counts too makes this read the same columns as the rest, so that they share one shuffle.
+    seen = F.when(F.col("__c") > 0, place)
+    edges = counts.groupBy(*groups).agg(F.min(seen).alias("__least"), F.max(seen).alias("__most"))
+    share = F.try_divide(place - F.col("__least"), F.col("__most") - F.col("__least"))
+    last = (partitions or VALUE_RANGES) - 1
+    part = F.when(F.isnan(share), last).otherwise(F.least(F.floor(share * (last + 1)), F.lit(last)))
+    ranged = _join(counts, edges, groups).withColumns({"__pid": F.coalesce(part, F.lit(0)).cast("int"), "__w": weight})
+    ranged = ranged.drop("__least", "__most")
 
     per_part = ranged.groupBy("__pid", *groups).agg(F.sum("__w").alias("__pc"))
     by_group = Window.partitionBy(*groups)

@@ -24,9 +24,6 @@ from wardqc.functions.similarity import best_matches
 # need no installed copy of this package.
 cloudpickle.register_pickle_by_value(similarity)
 
-# Largest expected vocabulary shipped to executors with the scoring function.
-MAX_EXPECTED = 50_000
-
 SIMILAR_THRESHOLD = 90
 
 PRESENCE_SCHEMA = "location_category string, present boolean, rows bigint"
@@ -55,10 +52,7 @@ def observed_labels(df: DataFrame, column: str) -> DataFrame:
 
 
 def expected_list(values: list[str]) -> list[str]:
-    vals = sorted({v for v in values if v is not None})
-    if len(vals) > MAX_EXPECTED:
-        raise ValueError(f"expected vocabulary of {len(vals)} labels exceeds {MAX_EXPECTED}")
-    return vals
+    return sorted({v for v in values if v is not None})
 
 
 def closest_category(spark: SparkSession, expected: list[str], labels: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@ Each suite's findings are written as a small Parquet table under the run's
 output folder as soon as the suite finishes, inside that suite's own error
 guard: Spark evaluates lazily, so a failure surfaces while writing, and is
 then recorded as an `error` row without stopping the other tables.  A
-restarted run finds the finished tables' findings and does not redo them.
+restarted run finds the finished tables' findings and does not redo them;
+absent and failed tables are tried again.
 """
 
 from __future__ import annotations
@@ -41,30 +42,36 @@ def run_dataset(spark: SparkSession, paths: list[str], out_dir: str, percent: fl
     The combined findings, with their summaries and advice, are also written
     as the CSV folder `dataset_findings`.
     """
-    loaded = tables.load_tables(spark, paths)
-    rules = loaded.get(K.RULES_TABLE)
+    tables.check_suffixes(paths)
+    given = {tables.table_name(p): p for p in paths if path_exists(spark, p)}
 
-    def run_one(table: str) -> None:
+    def load(name: str) -> DataFrame | None:
+        return tables.load_tables(spark, [given[name]])[name] if name in given else None
+
+    def run_one(table: str) -> str:
+        """Where the table's findings are; only finished tables keep theirs for the next run."""
         target = join_path(out_dir, "_findings", table)
         if path_exists(spark, join_path(target, "_SUCCESS")):
-            return
-        if table not in loaded:
-            _row(spark, table, "table", "skipped", "table not provided").write.mode("overwrite").parquet(target)
-            return
+            return target
+        unfinished = join_path(out_dir, "_unfinished", table)
+        if table not in given:
+            _row(spark, table, "table", "skipped", "table not provided").write.mode("overwrite").parquet(unfinished)
+            return unfinished
         try:
+            spec = suites.SUITES[table]
             rep = suites.run_suite(
-                spark, table, loaded[table], rules=rules, parent=loaded.get("hospitalization"),
-                percent=percent, seed=seed, out_dir=out_dir,
+                spark, table, load(table), rules=load(K.RULES_TABLE) if spec.rule_set else None,
+                parent=load("hospitalization") if table == "adt" else None, percent=percent, seed=seed, out_dir=out_dir,
             )
             rep.findings.coalesce(1).write.mode("overwrite").parquet(target)
+            return target
         except Exception as exc:  # one table's failure must not stop the others
-            _row(spark, table, "suite", "error", f"{type(exc).__name__}: {exc}"[:500]).write.mode(
-                "overwrite").parquet(target)
+            _row(spark, table, "suite", "error", f"{type(exc).__name__}: {exc}").write.mode("overwrite").parquet(unfinished)
+            return unfinished
 
     names = sorted(K.DATA_TABLES)
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        list(pool.map(run_one, names))
-    done_paths = [join_path(out_dir, "_findings", t) for t in names]
+        done_paths = list(pool.map(run_one, names))
     findings = spark.read.schema(suites.FINDINGS_SCHEMA).parquet(*done_paths)
     sinks.write_csv(findings.orderBy("table_name", "seq"), join_path(out_dir, "dataset_findings"), single_file=True)
     return findings.select(*suites.FINDING_COLUMNS)

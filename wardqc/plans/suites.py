@@ -157,16 +157,16 @@ def run_suite(
         if limits is not None and not has_numeric:
             # Outliers under both numeric rules; the data decides which one applies.
             for label, expr in (("plain", parse_double(value)), ("extracted", extract_first_number(value))):
-                aggs.append(F.count_if(ranges.is_outlier(expr, _limit_expr(limits, "lab_category", "lower_limit"),
-                                                         _limit_expr(limits, "lab_category", "upper_limit")))
+                aggs.append(F.count_if(ranges.is_outlier(expr, "__lower",
+                                                         "__upper"))
                             .alias(f"out_{label}"))
         elif limits is not None:
-            given = ranges.is_outlier(F.col("lab_value_numeric"), _limit_expr(limits, "lab_category", "lower_limit"),
-                                      _limit_expr(limits, "lab_category", "upper_limit"))
+            given = ranges.is_outlier(F.col("lab_value_numeric"), "__lower",
+                                      "__upper")
             aggs.append(F.count_if(given).alias("out_given"))
     elif table == "vitals" and limits is not None:
-        outside = ranges.is_outlier(F.col("vital_value"), _limit_expr(limits, "vital_category", "lower_limit"),
-                                    _limit_expr(limits, "vital_category", "upper_limit"))
+        outside = ranges.is_outlier(F.col("vital_value"), "__lower",
+                                    "__upper")
         aggs.append(F.count_if(outside).alias("outliers"))
     elif table == "respiratory_support" and limits is not None:
         ruled = ranges.wide_limits(limits, conformed.columns)
@@ -176,7 +176,10 @@ def run_suite(
     elif table == "adt" and "location_category" in conformed.columns:
         for i, loc in enumerate(K.EXPECTED_LOCATIONS):
             aggs.append(F.count_if(F.col("location_category") == loc).alias(f"loc{i}"))
-    row = conformed.agg(*aggs).first()
+    counted = conformed
+    if limits is not None and table in ("labs", "vitals"):
+        counted = ranges.with_limits(conformed, limits, spec.category)
+    row = counted.agg(*aggs).first()
 
     total = row["rows"]
     miss_rows = [(f.name, int(row[f"m{i}"]), (100.0 * row[f"m{i}"] / total) if total else None)
@@ -261,21 +264,13 @@ def run_suite(
         if check == "overlaps" and n == -1:
             ov = R["overlapping_admissions"]
             if "adt_overlapping_admissions" in rep.written:
-                ov = spark.read.option("header", True).csv(rep.written["adt_overlapping_admissions"])
+                ov = spark.read.options(header=True, multiLine=True, **sinks.CSV_TEXT).csv(rep.written["adt_overlapping_admissions"])
             checks[i] = (check, ov.count(), warn, note)
 
     rep.findings = spark.createDataFrame(_findings_rows(table, checks), FINDINGS_SCHEMA)
     return rep
 
 
-def _limit_expr(limits, category: str, side: str):
-    """The lower or upper limit of each row's category, from inlined rules."""
-    if not limits.inline:
-        raise ValueError("suite counts need inlined rules")
-    hit = F.when(F.col(category).isNotNull(), F.try_element_at(ranges.limits_map(limits), F.col(category)))
-    return hit[side]
-
-
 def _flag_as_number(df: DataFrame) -> DataFrame:
     if "tracheostomy" in df.columns:
         return df.withColumn("tracheostomy", F.col("tracheostomy").cast("double"))
@@ -285,7 +280,7 @@ def _flag_as_number(df: DataFrame) -> DataFrame:
 def _long_steps(spark, spec: SuiteSpec, df: DataFrame, limits, R: dict, checks: list, outliers) -> None:
     """Coverage, summary before masking, outliers and histograms after masking."""
     cat, val = spec.category, spec.value
-    if limits is not None and limits.inline:
+    if limits is not None:
         cov = vocabulary.category_coverage(spark, df, cat, limits.keys())
         cov_rows = cov.collect()
         R["category_coverage"] = spark.createDataFrame(cov_rows, vocabulary.COVERAGE_SCHEMA)

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from wardqc.session import join_path
 
+# Quotes are doubled inside quoted values, and spaces and line breaks around labels survive.
+CSV_TEXT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 WRITTEN_SCHEMA = "folder string, rows bigint"
 
 
@@ -20,7 +23,7 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
     out = df.coalesce(1) if single_file else df
     (
         out.write.mode("overwrite")
-        .option("header", True)
+        .options(header=True, **CSV_TEXT)
         .option("timestampFormat", "yyyy-MM-dd HH:mm:ss.SSSSSSXXX")
         .csv(path)
     )
@@ -47,7 +50,7 @@ def written_counts(spark: SparkSession, written: dict[str, str]) -> DataFrame:
     """Reads each written folder back and counts its data rows."""
     parts = []
     for folder, path in written.items():
-        back = spark.read.option("header", True).csv(path)
+        back = spark.read.options(header=True, multiLine=True, **CSV_TEXT).csv(path)
         parts.append(back.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(folder).alias("folder"), "rows"))
     if not parts:
         return spark.createDataFrame([], WRITTEN_SCHEMA)

@@ -78,14 +78,19 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     raise UnsupportedFileType(f"unsupported file type for {path}: expected one of {', '.join(READERS)}")
 
 
+def check_suffixes(paths: list[str]) -> None:
+    """Raise for the first file whose suffix no reader knows."""
+    for p in paths:
+        if not p.lower().rstrip("/").endswith(READERS):
+            raise UnsupportedFileType(f"unsupported file type for {p}: expected one of {', '.join(READERS)}")
+
+
 def load_tables(spark: SparkSession, paths: list[str]) -> dict[str, DataFrame]:
     """Tables by name; a later file with the same name replaces an earlier one.
 
     Every suffix is checked before anything is read.
     """
-    for p in paths:
-        if not p.lower().rstrip("/").endswith(READERS):
-            raise UnsupportedFileType(f"unsupported file type for {p}: expected one of {', '.join(READERS)}")
+    check_suffixes(paths)
     tables: dict[str, DataFrame] = {}
     for p in paths:
         tables[table_name(p)] = read_table(spark, p)

@@ -84,16 +84,21 @@ def _text_columns(contract: Contract | None) -> set[str]:
     return {c for c, t in contract.columns if t == "string"}
 
 
-def read_csv(spark: SparkSession, path: str, contract: Contract | None = None, tokens=NULL_TOKENS) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, contract: Contract | None = None, tokens=NULL_TOKENS,
+             multi_line: bool = True) -> DataFrame:
     """A CSV export with header, null tokens and type inference.
 
-    With a contract, its string columns stay strings.
+    With a contract, its string columns stay strings.  Quoted values may hold
+    commas, doubled quotes and line breaks.  A file with line breaks inside
+    values cannot be split, so each file is one task; give large exports as
+    several files, or set `multi_line` to False where no value has a break.
     """
     raw = (
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("mode", "PERMISSIVE")
-        .option("multiLine", False)
+        .option("multiLine", multi_line)
+        .option("escape", '"')
         .csv(path)
     )
     return infer_types(null_tokens(raw, tokens), _text_columns(contract))
@@ -147,6 +152,13 @@ def fixed_width_spans(lines: list[str]) -> list[tuple[int, int]]:
     return spans
 
 
+def used_positions(lines: DataFrame) -> str:
+    """A line with a mark wherever some line has a non-space."""
+    char = F.posexplode(F.split(F.regexp_replace("value", "\r$", ""), "")).alias("place", "char")
+    used = {r["place"] for r in lines.select(char).where(~F.col("char").rlike(r"^\s*$")).select("place").distinct().collect()}
+    return "".join("x" if i in used else " " for i in range(max(used, default=-1) + 1))
+
+
 class BinaryContentError(ValueError):
     """A file given as text holds binary data."""
 
@@ -156,23 +168,23 @@ def read_fixed_width(
     path: str,
     spans: list[tuple[int, int]] | None = None,
     contract: Contract | None = None,
-    infer_lines: int = 100,
     tokens=NULL_TOKENS,
 ) -> DataFrame:
-    """Fixed-width text with a header line; spans inferred from the first lines.
+    """Fixed-width text with a header line; spans inferred from all lines.
 
-    Only the header and `infer_lines` sample lines reach the driver; the split
-    into columns runs on the executors.  Binary content is refused.
+    Only the header and one pattern of used positions per task reach the
+    driver; the split into columns runs on the executors.  Binary content is
+    refused.
     """
     lines = spark.read.option("lineSep", "\n").text(path)
-    head = [r["value"].rstrip("\r") for r in lines.limit(infer_lines + 1).collect()]
-    if not head:
+    first = lines.first()
+    if first is None:
         raise ValueError(f"{path} is empty")
-    if any("\x00" in x or "\ufffd" in x for x in head):
+    header = first["value"].rstrip("\r")
+    if not lines.where(F.col("value").contains("\x00") | F.col("value").contains("\ufffd")).isEmpty():
         raise BinaryContentError(f"{path} holds binary content, not fixed-width text")
     if spans is None:
-        spans = fixed_width_spans(head)
-    header = head[0]
+        spans = fixed_width_spans([header, used_positions(lines)])
     names = [header[a:b].strip() or f"column_{i}" for i, (a, b) in enumerate(spans)]
     value = F.regexp_replace(F.col("value"), "\r$", "")
     body = lines.where(value != F.lit(header)).select(*[
