@@ -35,7 +35,7 @@ def training_sample(rows: DataFrame, by: str, key: str, size: int) -> DataFrame:
     counts = {r[by]: r["n"] for r in rows.groupBy(by).agg(F.count("*").alias("n")).collect()}
     share = F.coalesce(*(F.when(F.col(by) == v, F.lit(min(1.0, size / n))) for v, n in counts.items()), F.lit(0.0))
     draw = F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    return rows.withColumn("weight", 1 / share).where(draw < share).limit(2 * size * max(1, len(counts)))
+    return rows.withColumn("weight", F.try_divide(F.lit(1.0), share)).where(draw < share).limit(2 * size * max(1, len(counts)))
 
 
 def components(links: DataFrame) -> DataFrame:
