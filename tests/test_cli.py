@@ -15,8 +15,7 @@ def test_command_line_runs_a_folder(spark, odd, tmp_path, capsys):
     assert [os.path.basename(p) for p in tables.list_table_files(spark, str(src))] == [
         "outlier_thresholds.parquet", "patient.parquet", "vitals.parquet"]
     out = tmp_path / "out"
-    code = main([str(src), str(out)])
-    assert code in (0, 1)
+    assert main([str(src), str(out)]) == 1  # the tables hold repeated rows
     assert dataset.path_exists(spark, str(out / "dataset_findings" / "_SUCCESS"))
     assert dataset.path_exists(spark, str(out / "vitals_missingness"))
     printed = capsys.readouterr().out

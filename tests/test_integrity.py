@@ -1,5 +1,7 @@
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from wardqc.operators import integrity
 
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
@@ -30,6 +32,30 @@ def test_events_outside_stay(spark):
     assert tuple(integrity.end_before_start(stays, "admission_dttm", "discharge_dttm").first()) == (4, 1)
 
 
+def test_hot_stay_is_split_over_tasks(spark):
+    """One stay holds nearly all events; without broadcasting, its part of the join becomes several tasks."""
+    small = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.enabled": "true", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    before = {k: spark.conf.get(k, None) for k in small}
+    for k, v in small.items():
+        spark.conf.set(k, v)
+    try:
+        stay = F.when(F.col("id") % 50 > 0, "hot").otherwise(F.concat(F.lit("s"), F.col("id")))
+        hour = F.timestamp_seconds(F.col("id"))
+        events = spark.range(0, 200_000, 1, 8).select(stay.alias("hospitalization_id"), hour.alias("t"))
+        stays = events.groupBy("hospitalization_id").agg(F.min("t").alias("admission_dttm"), F.min("t").alias("discharge_dttm"))
+        result = integrity.events_outside_stay(events, "t", integrity.stay_windows(stays))
+        assert tuple(result.collect()[0]) == (200_000, 200_000, 0, 195_999)
+        plan = result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+        assert "SortMergeJoin(skew=true)" in plan
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
 def test_conflicting_versions_ignore_exact_repeats(spark):
     df = spark.createDataFrame([("p1", "a"), ("p1", "a"), ("p2", "a"), ("p2", "b"), ("p3", None), ("p3", None)],
                                "patient_id string, race_name string")

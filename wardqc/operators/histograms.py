@@ -24,18 +24,22 @@ def _finite(v):
     return v.isNotNull() & ~F.isnan(v) & (F.abs(v) != F.lit(float("inf")))
 
 
-def category_histogram(df: DataFrame, category: str, value: str, bins: int = 30) -> DataFrame:
+def category_histogram(df: DataFrame, category: str, value: str, bins: int = 30, rows: str | None = None) -> DataFrame:
     """(category, bin, bin_lower, bin_upper, n) for every non-null category with finite values.
 
     Empty bins are included with n = 0; the counts of a group sum to its
-    number of finite values.
+    number of finite values.  `rows` names a column that tells how many rows
+    each row stands for.
     """
     v = null_nan(F.col(value).cast("double"))
+    counted = F.col(rows) if rows else F.lit(1)
     vals = (
-        df.select(F.col(category).cast("string").alias("category"), v.alias("v"))
-        .where(F.col("category").isNotNull() & _finite(F.col("v")))
+        df.select(F.col(category).cast("string").alias("category"), v.alias("v"), counted.alias("c"))
+        .where(F.col("category").isNotNull())
         .groupBy("category", "v")
-        .agg(F.count(F.lit(1)).alias("c"))
+        .agg(F.sum("c").alias("c"))
+        # Tied to the count, this test stays above the grouping, where it costs once per distinct value.
+        .where(F.when(_finite(F.col("v")), F.col("c")) > 0)
     )
     # The finite count keeps this aggregate on top of the value counts, so both
     # uses of `vals` share one shuffle and the input is scanned once.

@@ -46,8 +46,10 @@ def events_outside_stay(events: DataFrame, time_col: str, windows: DataFrame, ke
     An event after discharge is one later than the stay's latest discharge;
     stays with an open copy have no end.  Untimed events count as neither.
     """
-    t = F.col(time_col)
-    joined = events.select(key, t.alias("__t")).join(windows, key, "left")
+    # The windows are already dealt out by `key`.  Joining on a struct of it deals both sides
+    # anew right before the join, which is what skew-join handling needs to split a hot stay.
+    stay = F.struct(F.col(key).alias("key")).alias("__stay")
+    joined = events.select(stay, F.col(time_col).alias("__t")).join(windows.select(stay, "__start", "__end", "__open_rows"), "__stay", "left")
     matched = F.col("__start").isNotNull() | F.col("__open_rows").isNotNull()
     closed = F.col("__open_rows") == 0
     return joined.agg(

@@ -48,12 +48,12 @@ def table_overview(df: DataFrame, approx: bool = False) -> DataFrame:
 
     Exact counts aggregate the distinct ids (partial aggregation on each
     partition keeps a hot id to one row per partition); `approx=True` uses
-    HyperLogLog++ with 1% relative standard deviation instead.
+    HyperLogLog sketches of 2^13 registers, with a standard error of about 1%.
     """
     def distinct(c: str) -> Column:
         if c not in df.columns:
             return F.lit(None).cast("bigint")
-        return F.approx_count_distinct(q(c), rsd=0.01) if approx else F.count_distinct(q(c))
+        return F.hll_sketch_estimate(F.hll_sketch_agg(q(c).cast("string"), 13)) if approx else F.count_distinct(q(c))
 
     return df.agg(
         F.count(F.lit(1)).alias("rows"),

@@ -144,17 +144,20 @@ def outlier_totals_long(df: DataFrame, limits: Limits, category: str, value: str
     )
 
 
-def outlier_summary_long(df: DataFrame, limits: Limits, category: str, value: str, total_rows=None) -> DataFrame:
+def outlier_summary_long(df: DataFrame, limits: Limits, category: str, value: str, total_rows=None,
+                         rows: str | None = None) -> DataFrame:
     """Per ruled category with outliers: limits, count and percent of all rows.
 
     All rows are grouped by category in one pass (partial aggregation keeps
     the shuffle to one row per category and partition); the table total comes
-    from the same small aggregate, so the table is scanned once.
+    from the same small aggregate, so the table is scanned once.  `rows` names
+    a column that tells how many rows each row stands for.
     """
     out = with_limits(df, limits, category)
+    n = F.col(rows) if rows else F.lit(1)
     grouped = out.groupBy(F.col(category).alias("category")).agg(
-        F.count(F.lit(1)).alias("__rows"),
-        F.count_if(is_outlier(value, "__lower", "__upper")).alias("outlier_count"),
+        F.sum(n).alias("__rows"),
+        F.sum(F.when(is_outlier(value, "__lower", "__upper"), n).otherwise(0)).alias("outlier_count"),
         F.max("__lower").alias("lower_limit"),
         F.max("__upper").alias("upper_limit"),
     )

@@ -204,9 +204,27 @@ def _long(df: DataFrame, keys: list[str], measures: list[str], name: str) -> Dat
 
 def _measure_table(df: DataFrame, keys: list[str], measures: list[str], name: str, approx: bool) -> DataFrame:
     long = _long(df, keys, measures, name)
-    out = _summary(long, [*keys, name], F.col("__x"), True, approx)
-    return out.select(*keys, name, F.col("n").cast("bigint").alias("count"),
-                      "mean", "std", "min", "q1", "median", "q3", "max")
+    return _finish_measures(_summary(long, [*keys, name], F.col("__x"), True, approx), keys, name)
+
+
+def _finish_measures(summary: DataFrame, keys: list[str], name: str) -> DataFrame:
+    return summary.select(*keys, name, F.col("n").cast("bigint").alias("count"),
+                          "mean", "std", "min", "q1", "median", "q3", "max")
+
+
+def measure_counts(df: DataFrame, keys: list[str], measures: list[str], name: str = "attribute") -> DataFrame:
+    """(keys..., name, __v, __c): rows per group, measure and value, from which every measure summary follows."""
+    return value_counts(_long(df, keys, measures, name), [*keys, name], F.col("__x"))
+
+
+def measure_summary_from_counts(counts: DataFrame, keys: list[str], name: str = "attribute") -> DataFrame:
+    """The summary per group and measure from `measure_counts`, whose keys may be more than `keys`.
+
+    Counts with a NULL in any of `keys` are left out.
+    """
+    whole = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys], F.lit(True))
+    merged = counts.where(whole).groupBy(*keys, name, "__v").agg(F.sum("__c").alias("__c"))
+    return _finish_measures(summary_from_counts(merged, [*keys, name], with_std=True), keys, name)
 
 
 def describe_numeric(df: DataFrame, columns: list[str], approx: bool = False) -> DataFrame:

@@ -7,9 +7,10 @@ table's own steps; label mappings.  Results are DataFrames; findings are one
 row per check with status `pass` or `warn` (or `skipped` when a step cannot
 run), built from small one-row aggregates.
 
-All counting checks share one aggregation pass; each written result table is
-its own Spark job over the same lazily defined input.  Nothing is cached, and
-only one-row aggregates and small per-check tables reach the driver.
+All counting checks share one aggregation pass.  Coverage, summaries, outliers
+and histograms follow from how often each value occurs; those counts are taken
+once and written to the shared working folder.  Only one-row aggregates and
+small per-check tables reach the driver.
 """
 
 from __future__ import annotations
@@ -21,8 +22,9 @@ from pyspark.sql import functions as F
 
 from wardqc import contracts as K
 from wardqc.contracts import Contract
-from wardqc.functions.values import extract_first_number, is_missing, is_plain_number, parse_double
+from wardqc.functions.values import extract_first_number, is_missing, is_plain_number, null_nan, parse_double
 from wardqc.operators import histograms, intervals, profile, ranges, schema, stats, text, vocabulary
+from wardqc.session import run_dir
 from wardqc.sources import sinks
 
 FINDINGS_SCHEMA = (
@@ -104,6 +106,13 @@ def _q(name: str):
     return F.col(f"`{name}`")
 
 
+def _written(df: DataFrame) -> DataFrame:
+    """The table as written to the shared working folder."""
+    path = run_dir(df.sparkSession, "value-counts")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def run_suite(
     spark: SparkSession,
     table: str,
@@ -184,6 +193,7 @@ def run_suite(
     total = row["rows"]
     miss_rows = [(f.name, int(row[f"m{i}"]), (100.0 * row[f"m{i}"] / total) if total else None)
                  for i, f in enumerate(fields)]
+    miss_rows.sort(key=lambda r: -r[1])
     R["missingness"] = spark.createDataFrame(miss_rows, "column_name string, missing_count bigint, missing_pct double")
     missing_columns = sum(1 for r in miss_rows if r[1] > 0)
 
@@ -210,19 +220,18 @@ def run_suite(
     elif table == "vitals":
         _long_steps(spark, spec, conformed, limits, R, checks, row["outliers"] if limits is not None else None)
     elif table == "respiratory_support":
-        R["summary_statistics"] = stats.describe_numeric(
-            conformed, [c for c in K.RESPIRATORY_MEASURES if c in conformed.columns]
+        described = [c for c in K.RESPIRATORY_MEASURES if c in conformed.columns]
+        summed = [c for c in K.RESPIRATORY_SUMMARY_MEASURES if c in conformed.columns]
+        counts = _written(stats.measure_counts(conformed, ["device_category", "mode_category"], sorted({*described, *summed})))
+        R["summary_statistics"] = stats.measure_summary_from_counts(
+            counts.where(F.col("attribute").isin(described)).withColumnRenamed("attribute", "column_name"), [], "column_name"
         )
-        masked = ranges.mask_outliers_wide(conformed, limits) if limits is not None else conformed
+        counts = counts.where(F.col("attribute").isin(summed))
+        masked = ranges.mask_outliers_long(counts, limits, "attribute", "__v") if limits is not None else counts
         checks.append(("outliers", row["outliers"] if limits is not None else None, None, "no range rules"))
         R["device_category_histogram"] = profile.value_counts(conformed, "device_category")
-        measures = [m for m in K.RESPIRATORY_SUMMARY_MEASURES if m in conformed.columns]
-        R["category_summary_stats"] = stats.group_measure_summary(
-            _flag_as_number(masked), ["device_category"], measures
-        )
-        R["mode_summary_stats"] = stats.group_measure_summary(
-            _flag_as_number(conformed), ["device_category", "mode_category"], measures
-        )
+        R["category_summary_stats"] = stats.measure_summary_from_counts(masked, ["device_category"])
+        R["mode_summary_stats"] = stats.measure_summary_from_counts(counts, ["device_category", "mode_category"])
     elif table == "adt":
         if "location_category" in conformed.columns:
             pres = [(loc, row[f"loc{i}"] > 0, int(row[f"loc{i}"])) for i, loc in enumerate(K.EXPECTED_LOCATIONS)]
@@ -243,7 +252,7 @@ def run_suite(
 
     checks.append(("missingness", missing_columns, None, ""))
 
-    mapping = profile.name_category_mapping(conformed)
+    mapping = profile.name_category_mapping(conformed).orderBy(F.desc("counts"), "name", "category")
     pairs = profile.name_category_pairs(conformed.columns)
     if spec.mappings_per_pair:
         for n, c in pairs:
@@ -271,31 +280,27 @@ def run_suite(
     return rep
 
 
-def _flag_as_number(df: DataFrame) -> DataFrame:
-    if "tracheostomy" in df.columns:
-        return df.withColumn("tracheostomy", F.col("tracheostomy").cast("double"))
-    return df
-
-
 def _long_steps(spark, spec: SuiteSpec, df: DataFrame, limits, R: dict, checks: list, outliers) -> None:
     """Coverage, summary before masking, outliers and histograms after masking."""
-    cat, val = spec.category, spec.value
+    cat = spec.category
+    counts = _written(stats.value_counts(df, [cat], null_nan(F.col(spec.value).cast("double"))))
     if limits is not None:
-        cov = vocabulary.category_coverage(spark, df, cat, limits.keys())
+        cov = vocabulary.category_coverage(spark, counts, cat, limits.keys())
         cov_rows = cov.collect()
         R["category_coverage"] = spark.createDataFrame(cov_rows, vocabulary.COVERAGE_SCHEMA)
         checks.append(("categories", sum(1 for r in cov_rows if r["status"] != "present"), None, ""))
     else:
         checks.append(("categories", None, None, "no range rules"))
-    R["category_summary_stats"] = stats.category_summary(df, cat, val)
+    summary = stats.summary_from_counts(counts.withColumnRenamed(cat, "category"), ["category"])
+    R["category_summary_stats"] = stats.finish_category_summary(summary)
     if limits is not None:
         checks.append(("outliers", outliers, None, ""))
-        R["outliers"] = ranges.outlier_summary_long(df, limits, cat, val)
-        masked = ranges.mask_outliers_long(df, limits, cat, val)
+        R["outliers"] = ranges.outlier_summary_long(counts, limits, cat, "__v", rows="__c")
+        masked = ranges.mask_outliers_long(counts, limits, cat, "__v")
     else:
         checks.append(("outliers", None, None, "no range rules"))
-        masked = df
-    R["histogram_bins"] = histograms.category_histogram(masked, cat, val, spec.bins)
+        masked = counts
+    R["histogram_bins"] = histograms.category_histogram(masked, cat, "__v", spec.bins, rows="__c")
 
 
 def findings_table(report: Report, full: bool = False) -> DataFrame:

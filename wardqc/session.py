@@ -37,13 +37,15 @@ def build_session(master: str | None = None, app_name: str = "wardqc", **conf) -
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, made and registered only if unset."""
+    """The cluster's shared checkpoint folder; a local session without one gets a private folder."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if current:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(current)
         return sc.getCheckpointDir() or current
+    if not sc.master.startswith("local"):
+        raise ValueError("spark.checkpoint.dir must name a folder that every machine of the cluster can reach")
     local = tempfile.mkdtemp(prefix="wardqc-")
     sc.setCheckpointDir(local)
     spark.conf.set("spark.checkpoint.dir", local)
