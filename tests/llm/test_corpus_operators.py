@@ -5,6 +5,7 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 import sentencepiece
 import xxhash
@@ -167,6 +168,32 @@ def test_context_tree_gives_probabilities_that_add_up_to_one():
     assert tree.log10(keys).sum() > len(keys) * np.log10(1 / 256)
 
 
+def test_likelihood_uses_every_counted_context(spark, monkeypatch):
+    rng = random.Random(3)
+    words = ["".join(rng.choices("abcdeé", k=rng.randint(1, 7))) for _ in range(400)]
+    docs = [(i, " ".join(rng.choices(words, k=rng.randint(0, 60)))) for i in range(300)]  # made up for the test
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    learned = {r.doc_id for r in table.where(common.fold("doc_id", 7) != 2).collect()}
+    keys = {i: np.concatenate(list(text_likelihood.contexts(text_likelihood.words_of(t)))) for i, t in docs}
+    seen, counted = np.concatenate([keys[i] for i in sorted(learned)]), []
+    for depth in range(text_likelihood.DEPTH + 1):
+        found, n = np.unique(seen & np.uint64((1 << 8 * (depth + 1)) - 1), return_counts=True)
+        counted.append((found, n.astype(float)))
+    tree = text_likelihood.ContextTree(counted)
+    monkeypatch.setattr(text_likelihood, "ROOM", 300)
+    scores = {r.doc_id: r.score for r in text_likelihood.text_likelihoods(table).collect()}
+    assert 0 < len(learned) < len(docs) == len(scores)
+    assert all(scores[i] == pytest.approx(tree.log10(k).sum(), rel=1e-6) for i, k in keys.items())
+
+
+def test_branches_of_contexts_stay_whole(monkeypatch):
+    monkeypatch.setattr(text_likelihood, "BRANCHES", 10)
+    rows = pd.DataFrame({"branch": np.repeat([1, 4, 5, 9, 12], [3, 45, 1, 12, 2]), "n": range(63)})
+    parts = list(text_likelihood.whole_branches(rows[k : k + 4] for k in range(0, 63, 4)))
+    assert pd.concat(parts).n.tolist() == list(range(63)) and len(parts) > 1
+    assert sum(p.branch.nunique() for p in parts) == 5
+
+
 def test_held_out_accuracy(spark, sf001):
     docs, labels = (spark.read.parquet(os.path.join(sf001, f"{t}.parquet")) for t in ("documents", "labels"))
     langs = identify_languages(docs).join(docs.select("doc_id", "lang"), "doc_id").where("held_out")

@@ -3,7 +3,9 @@
 Each byte is coded as eight binary decisions.  A decision is estimated in every
 context of up to DEPTH preceding bytes by a Krichevsky-Trofimov count, and the
 estimates of all depths are mixed with the weights that context-tree weighting
-gives them on the training texts.
+gives them on the training texts.  No context is left out: the tree is worked
+out in branches of contexts that end alike, and becomes a table with the
+log-probability of every byte and context that the texts hold.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -21,14 +24,16 @@ from wardqc.llm.common import fold, materialize
 
 #: Longest context in bytes.
 DEPTH = 5
-#: Byte counts that the model keeps at each depth.  Contexts that are too rare for it end one byte earlier.
-ROOM = 1 << 19
+#: Depths up to this one are weighted on the driver (the alphabet bounds them), deeper ones in branches, about so many contexts at once.
+TOP, BRANCHES = 2, 1 << 18
+#: Contexts whose result every scoring task holds, and log2 of the places for them.  The results of all others are joined.
+ROOM, PLACE_BITS = 1 << 20, 22
 #: Words whose counts every scoring task holds, and entries that a task counts before passing them on.
 FREQUENT, HELD = 50_000, 1 << 20
-#: Bytes that are scored at once, and log2 of the contexts whose result a worker remembers.
-PIECE, MEMORY_BITS = 1 << 20, 21
+#: Bytes that are scored at once.
+PIECE = 1 << 20
 END = b"\n"
-MIX = np.uint64(0x9E3779B97F4A7C15)
+MIX, FREE = np.uint64(0x9E3779B97F4A7C15), ~np.uint64(0)
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -78,33 +83,47 @@ class Level:
         return place, self.ids[place] == ids if len(self.ids) else np.zeros(len(ids), bool)
 
 
+def by_depth(keys: np.ndarray, n: np.ndarray, depths: range) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The counts `n` of bytes with their context, summed for contexts of each of these depths."""
+    counted = []
+    for depth in depths:
+        found, back = np.unique(keys & np.uint64((1 << 8 * (depth + 1)) - 1), return_inverse=True)
+        counted.append((found, np.bincount(back, n, len(found))))
+    return counted
+
+
 class ContextTree:
-    """Weighted contexts of all depths, from the counts of each depth: bytes with their context, and how often they occur."""
+    """Weighted contexts, from the counts of each depth: bytes with their context, and how often they occur.
+
+    The counts start at depth `first`.  `deeper` has the decisions of the last
+    depth and the log-probability of the blocks below them, if there are any;
+    `blocks` has the same for the depth before `first`.
+    """
 
-    def __init__(self, counted: list[tuple[np.ndarray, np.ndarray]]):
+    def __init__(self, counted: list[tuple[np.ndarray, np.ndarray]], first: int = 0, deeper: tuple[np.ndarray, np.ndarray] | None = None):
         self.levels: list[Level] = []
-        for depth, (keys, n) in enumerate(counted):
+        for depth, (keys, n) in enumerate(counted, first):
             ids = np.unique(np.concatenate([node_ids(keys, depth, bit) for bit in range(8)]))
             sides = np.zeros(2 * len(ids))
             for bit in range(8):
                 sides += np.bincount(2 * ids.searchsorted(node_ids(keys, depth, bit)) + decided(keys, bit), n, 2 * len(ids))
             zeros, ones = sides[0::2], sides[1::2]
             own = log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - np.log(np.pi) - log_gamma(zeros + ones + 1)
-            self.levels.append(Level(ids, ((ones + 0.5) / (zeros + ones + 1)).astype(np.float32), own))
+            self.levels.append(Level(ids, (ones + 0.5) / (zeros + ones + 1), own))
         # From the longest contexts up, a block's probability is half the own estimate's and half the children's product.
-        below = np.full(len(self.levels[-1].ids), np.inf)
-        for depth in range(len(counted) - 1, -1, -1):
-            level = self.levels[depth]
-            own, leaf = level.stop, np.isinf(below)
+        self.blocks = deeper
+        for depth in range(first + len(counted) - 1, first - 1, -1):
+            level = self.levels[depth - first]
+            own, below = level.stop, np.full(len(level.ids), np.inf)
+            if self.blocks:
+                below[level.ids.searchsorted(self.blocks[0])] = self.blocks[1]
+            leaf = np.isinf(below)
             with np.errstate(over="ignore"):
-                level.stop = np.where(leaf, 1, 1 / (1 + np.exp(np.where(leaf, 0, below) - own))).astype(np.float32)
+                level.stop = np.where(leaf, 1, 1 / (1 + np.exp(np.where(leaf, 0, below) - own)))
             block = np.where(leaf, own, np.logaddexp(own, np.where(leaf, 0, below)) - np.log(2))
             if depth:
-                upper = self.levels[depth - 1]
-                prefix = level.ids & np.uint64(255)
-                place, known = upper.find((level.ids & np.uint64((1 << 8 * depth) - 256)) | prefix)
-                children = np.bincount(place[known], minlength=len(upper.ids))
-                below = np.where(children > 0, np.bincount(place[known], block[known], len(upper.ids)), np.inf)
+                upper, back = np.unique(level.ids & np.uint64((1 << 8 * depth) - 256) | level.ids & np.uint64(255), return_inverse=True)
+                self.blocks = upper, np.bincount(back, block, len(upper))
 
     def log10(self, keys: np.ndarray) -> np.ndarray:
         """Log10 probability of each key's last byte after the bytes before it."""
@@ -125,93 +144,174 @@ class ContextTree:
 
 
 class Scorer:
-    """Scores texts and remembers the result of recent contexts."""
+    """Scores texts by the results of the most frequent contexts, and names the contexts that are not among them."""
+
+    def __init__(self, keys: np.ndarray, scores: np.ndarray):
+        self.known = keys, scores
+
+    @cached_property
+    def places(self) -> tuple[np.ndarray, np.ndarray]:
+        """The known contexts and their results, each at the first free place from its hash on."""
+        keys, scores = self.known
+        held, results = np.full(1 << PLACE_BITS, FREE), np.full(1 << PLACE_BITS, np.nan)
+        place, left = self.place(keys), np.arange(len(keys))
+        while len(left):
+            free = left[held[place[left]] == FREE]
+            held[place[free]] = keys[free]
+            placed = held[place[left]] == keys[left]
+            results[place[left[placed]]] = scores[left[placed]]
+            left = left[~placed]
+            place[left] = (place[left] + 1) % len(held)
+        return held, results
+
+    def place(self, keys: np.ndarray) -> np.ndarray:
+        return (keys * MIX >> np.uint64(64 - PLACE_BITS)).astype(np.int64)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The result of each context; NaN for those that are not known."""
+        held, results = self.places
+        place = self.place(keys)
+        found, left = results[place], np.flatnonzero(held[place] != keys)
+        place = place[left]
+        while len(left):
+            going = held[place] != FREE
+            found[left[~going]] = np.nan
+            left, place = left[going], (place[going] + 1) % len(held)
+            found[left] = results[place]
+            going = held[place] != keys[left]
+            left, place = left[going], place[going]
+        return found
+
+    def score(self, texts: list[list[bytes]]) -> tuple[np.ndarray, list[np.ndarray]]:
+        """Log10 probability of each text (a list of words) without its unknown contexts, and these."""
+        totals, parts, owners, size = np.zeros(len(texts)), [], [], 0
+        rare = [(np.zeros(0, np.int64), np.zeros(0, np.uint64))]
 
-    def __init__(self, tree: ContextTree):
-        self.tree = tree
-        self.keys = np.full(1 << MEMORY_BITS, ~np.uint64(0))
-        self.found = np.zeros(1 << MEMORY_BITS)
+        def add() -> None:
+            keys, owner = np.concatenate(parts), np.repeat(owners, [len(p) for p in parts])
+            found = self.find(keys)
+            unknown = np.isnan(found)
+            rare.append((owner[unknown], keys[unknown]))
+            totals[:] += np.bincount(owner, np.where(unknown, 0, found), len(texts))
 
-    def log10(self, keys: np.ndarray) -> np.ndarray:
-        place = (keys * MIX >> np.uint64(64 - MEMORY_BITS)).astype(np.int64)
-        result, new = self.found[place], self.keys[place] != keys
-        if new.any():
-            fresh, back = np.unique(keys[new], return_inverse=True)
-            scored = self.tree.log10(fresh)
-            result[new] = scored[back]
-            place = (fresh * MIX >> np.uint64(64 - MEMORY_BITS)).astype(np.int64)
-            self.keys[place], self.found[place] = fresh, scored
-        return result
-
-    def score(self, texts: list[list[bytes]]) -> np.ndarray:
-        """Log10 probability of each text (a list of words), many texts at a time."""
-        totals, parts, owners, size = np.zeros(len(texts)), [], [], 0
         for k, words in enumerate(texts):
             for keys in contexts(words):
                 parts.append(keys)
                 owners.append(k)
                 size += len(keys)
                 if size >= PIECE:
-                    totals += self.sums(parts, owners, len(texts))
+                    add()
                     parts, owners, size = [], [], 0
-        return totals + self.sums(parts, owners, len(texts))
-
-    def sums(self, parts: list[np.ndarray], owners: list[int], n: int) -> np.ndarray:
-        if not parts:
-            return np.zeros(n)
-        starts = np.cumsum([0, *map(len, parts[:-1])])
-        return np.bincount(owners, np.add.reduceat(self.log10(np.concatenate(parts)), starts), n)
+        if parts:
+            add()
+        owner, keys = (np.concatenate(x) for x in zip(*rare, strict=True))
+        return totals, np.split(keys.astype(np.int64), owner.searchsorted(np.arange(1, len(texts))))
 
 
 def corpus_counts(texts: DataFrame) -> DataFrame:
-    """(word, context, n): how often each word and each byte with its context occurs; one of the two is null."""
+    """(word, context, n, seen): how often each word and each byte with its context occurs; one of the two is null.
+
+    `n` counts the texts that are marked as `training`, `seen` counts all.
+    Words are counted in the training texts only.
+    """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words, keys, held = Counter(), [], 0
 
         def passed_on() -> Iterator[pd.DataFrame]:
-            yield pd.DataFrame({"word": list(words), "context": None, "n": list(words.values())}).astype({"word": object, "n": "int64"})
-            found, n = np.unique(np.concatenate([k for k, _ in keys] or [np.zeros(0, np.uint64)]), return_inverse=True)
-            n = np.bincount(n, np.concatenate([n for _, n in keys] or [np.zeros(0)]), len(found))
-            yield pd.DataFrame({"word": None, "context": pd.array(found.astype(np.int64), "Int64"), "n": n.astype(np.int64)})
+            n = list(words.values())
+            yield pd.DataFrame({"word": list(words), "context": None, "n": n, "seen": n}).astype({"word": object, "n": "int64", "seen": "int64"})
+            found, back = np.unique(np.concatenate([k for k, _, _ in keys] or [np.zeros(0, np.uint64)]), return_inverse=True)
+            seen = np.concatenate([seen for _, seen, _ in keys] or [np.zeros(0)])
+            learned = np.concatenate([seen * training for _, seen, training in keys] or [np.zeros(0)])
+            n, seen = (np.bincount(back, x, len(found)).astype(np.int64) for x in (learned, seen))
+            yield pd.DataFrame({"word": None, "context": pd.array(found.astype(np.int64), "Int64"), "n": n, "seen": seen})
 
         for batch in batches:
-            recent, size = [], 0
-            for k, text in enumerate(batch.text):
+            recent, size = {True: [], False: []}, 0
+            for k, (text, training) in enumerate(zip(batch.text, batch.training, strict=True)):
                 found = words_of(text)
-                words.update(found)
+                if training:
+                    words.update(found)
                 for part in contexts(found):
-                    recent.append(part)
+                    recent[bool(training)].append(part)
                     size += len(part)
                 if size > 4 * PIECE or k == len(batch) - 1:
-                    keys.append(np.unique(np.concatenate(recent), return_counts=True))
-                    held += len(keys[-1][0])
-                    recent, size = [], 0
+                    for kind, parts in recent.items():
+                        if parts:
+                            keys.append((*np.unique(np.concatenate(parts), return_counts=True), kind))
+                            held += len(keys[-1][0])
+                    recent, size = {True: [], False: []}, 0
                 if held > 8 * HELD or len(words) > HELD:
                     yield from passed_on()
                     words, keys, held = Counter(), [], 0
         yield from passed_on()
 
-    return texts.mapInPandas(count, "word binary, context long, n long").groupBy("word", "context").agg(F.sum("n").alias("n"))
+    counted = texts.mapInPandas(count, "word binary, context long, n long, seen long")
+    return counted.groupBy("word", "context").agg(F.sum("n").alias("n"), F.sum("seen").alias("seen"))
+
+
+def whole_branches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows, which are sorted by `branch`, in larger tables that do not cut a branch."""
+    held, size, enough = [], 0, BRANCHES
+    for batch in batches:
+        held.append(batch)
+        size += len(batch)
+        if size >= enough:
+            table = pd.concat(held, ignore_index=True)
+            cut = int(table.branch.searchsorted(table.branch.iloc[-1]))
+            if cut:
+                yield table[:cut]
+            held, size = [table[cut:]], len(table) - cut
+            enough = max(BRANCHES, 2 * size)
+    if size:
+        yield pd.concat(held, ignore_index=True)
+
+
+def score_contexts(grams: DataFrame) -> DataFrame:
+    """(context, seen, score): log10 probability of each byte after its context, under the tree of all counts (context, n, seen).
+
+    Contexts that end in the same TOP + 1 bytes are a branch of the tree, which
+    is weighted by itself.  What the branches add up to weights the depths above.
+    """
+    branch = F.shiftright("context", 8).bitwiseAND(F.lit((1 << 8 * (TOP + 1)) - 1))
+    branches = grams.withColumn("branch", branch).repartition("branch").sortWithinPartitions("branch")
+
+    def tree_of(rows: pd.DataFrame) -> ContextTree:
+        rows = rows[rows.n > 0]
+        return ContextTree(by_depth(rows.context.to_numpy().astype(np.uint64), rows.n.to_numpy(), range(TOP + 1, DEPTH + 1)), TOP + 1)
+
+    def weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in whole_branches(batches):
+            ids, block = tree_of(rows).blocks
+            yield pd.DataFrame({"id": ids.astype(np.int64), "block": block})
+
+    blocks = branches.mapInPandas(weigh, "id long, block double").groupBy("id").agg(F.sum("block").alias("block")).toArrow()
+    short = F.col("context").bitwiseAND(F.lit((1 << 8 * (TOP + 1)) - 1)).alias("context")
+    upper = grams.where("n > 0").groupBy(short).agg(F.sum("n").alias("n")).toArrow()
+    counted = by_depth(upper["context"].to_numpy().astype(np.uint64), upper["n"].to_numpy(), range(TOP + 1))
+    top = ContextTree(counted, deeper=(blocks["id"].to_numpy().astype(np.uint64), blocks["block"].to_numpy()))
+    shared = grams.sparkSession.sparkContext.broadcast(top.levels)
+
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in whole_branches(batches):
+            tree = tree_of(rows)
+            tree.levels = shared.value + tree.levels
+            yield rows[["context", "seen"]].assign(score=tree.log10(rows.context.to_numpy().astype(np.uint64)))
+
+    return branches.mapInPandas(score, "context long, seen long, score double")
 
 
-def learn_tree(grams: DataFrame) -> ContextTree:
-    """The tree of the counted contexts (context, n); at each depth the most frequent ones that fit into ROOM."""
-    counted, size = [], F.floor(F.log2("seen")).cast("int")
-    for depth in range(DEPTH, -1, -1):
-        byte = F.col("context").bitwiseAND(F.lit((1 << 8 * (depth + 1)) - 1))
-        grams = materialize(grams.select(byte.alias("context"), "n").groupBy("context").agg(F.sum("n").alias("n")), "contexts")
-        before = F.shiftright("context", 8).alias("before")
-        seen = grams.groupBy(before).agg(F.sum("n").alias("seen"))
-        level = materialize(grams.select(before, "context", "n").join(seen, "before").select("context", "n", size.alias("size")), "level")
-        least, room = 64, ROOM
-        for r in level.groupBy("size").agg(F.count("*").alias("n")).orderBy(F.desc("size")).collect():
-            room -= r["n"]
-            if room >= 0:
-                least = r["size"]
-        kept = level.where(F.col("size") >= least).select("context", "n").toArrow()
-        counted.append((kept["context"].to_numpy().view(np.uint64), kept["n"].to_numpy().astype(float)))
-    return ContextTree(counted[::-1])
+def most_frequent(scores: DataFrame) -> Scorer:
+    """A scorer that knows the most frequent contexts, as many as fit into ROOM."""
+    size = F.floor(4 * F.log2("seen")).cast("int")
+    least, room = 1 << 10, ROOM
+    for r in scores.groupBy(size.alias("size")).agg(F.count("*").alias("n")).orderBy(F.desc("size")).collect():
+        room -= r["n"]
+        if room >= 0:
+            least = r["size"]
+    kept = scores.where(size >= least).select("context", "score").toArrow()
+    return Scorer(kept["context"].to_numpy().astype(np.uint64), kept["score"].to_numpy())
 
 
 def text_likelihoods(
@@ -226,19 +326,19 @@ def text_likelihoods(
     their only token.  Rows are neither merged nor dropped.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    training = texts.where(fold("doc_id", folds) != held_out)
-    counts = materialize(corpus_counts(training.select("text")), "corpus-counts")
+    learned = fold("doc_id", folds) != held_out
+    counts = materialize(corpus_counts(texts.select("text", learned.alias("training"))), "corpus-counts")
     words = counts.where("word is not null")
-    ends = training.count()
+    ends = texts.where(learned).count()
     sizes = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("distinct")).first()
     total, distinct = sizes.n + ends, sizes.distinct + (ends > 0)
     frequent = {bytes(r.word): r.n for r in words.orderBy(F.desc("n"), "word").limit(FREQUENT).select("word", "n").collect()}
-    tree = learn_tree(counts.where("context is not null").select("context", "n"))
-    shared = docs.sparkSession.sparkContext.broadcast((tree, {w: float(np.log10(n + 1)) for w, n in frequent.items()}))
+    scores = materialize(score_contexts(counts.where("context is not null").select("context", "n", "seen")), "context-scores")
+    logs = {w: float(np.log10(n + 1)) for w, n in frequent.items()}
+    shared = docs.sparkSession.sparkContext.broadcast((most_frequent(scores), logs))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tree, logs = shared.value
-        scorer = Scorer(tree)
+        scorer, logs = shared.value
         for batch in batches:
             rows, texts = [], [words_of(t) for t in batch.text]
             for found in texts:
@@ -246,11 +346,11 @@ def text_likelihoods(
                 part = sum(map(logs.__getitem__, filter(logs.__contains__, found)))
                 rows.append((len(found) + 1, len(found) - len(rare), part, rare))
             table = pd.DataFrame(rows, columns=["n_tokens", "n_known", "logs", "rare"])
-            table["score"] = scorer.score(texts)
+            table["known_score"], table["contexts"] = scorer.score(texts)
             yield pd.concat([batch[["row", "doc_id"]].reset_index(drop=True), table], axis=1)
 
     kind = dict(docs.select(F.col(id_col).alias("doc_id")).dtypes)["doc_id"]
-    schema = f"row long, doc_id {kind}, n_tokens long, n_known long, logs double, score double, rare array<binary>"
+    schema = f"row long, doc_id {kind}, n_tokens long, n_known long, logs double, known_score double, rare array<binary>, contexts array<long>"
     scored = materialize(texts.select(F.monotonically_increasing_id().alias("row"), "*").mapInPandas(score, schema), "scored-texts")
 
     def key(word: str) -> Column:
@@ -259,10 +359,13 @@ def text_likelihoods(
     met = scored.select("row", F.explode("rare").alias("word")).select("row", key("word").alias("key"))
     met = met.join(words.select(key("word").alias("key"), "n"), "key")
     of_rare = met.groupBy("row").agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("n") + 1)).alias("rare_logs"))
+    of_contexts = scored.select("row", F.explode("contexts").alias("context")).join(scores.select("context", "score"), "context")
+    of_contexts = of_contexts.groupBy("row").agg(F.sum("score").alias("rare_score"))
     end_log = float(np.log10(ends + 1))
     each = float(np.log10(total + distinct + 1))
-    return scored.join(of_rare, "row", "left").select(
+    return scored.join(of_rare, "row", "left").join(of_contexts, "row", "left").select(
         "doc_id", (fold("doc_id", folds) == held_out).alias("held_out"), "n_tokens",
         (F.col("n_known") + F.coalesce("rare_known", F.lit(0)) + F.lit(int(ends > 0))).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("logs") + F.coalesce("rare_logs", F.lit(0.0)) + end_log - F.col("n_tokens") * each).alias("base_score"), "score",
+        (F.col("logs") + F.coalesce("rare_logs", F.lit(0.0)) + end_log - F.col("n_tokens") * each).alias("base_score"),
+        (F.col("known_score") + F.coalesce("rare_score", F.lit(0.0))).alias("score"),
     )
