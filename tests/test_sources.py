@@ -1,6 +1,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from wardqc import contracts as K
 from wardqc.sources import sinks, tables
@@ -67,6 +68,23 @@ def test_report_folders_round_trip(spark, tmp_path):
     assert [tuple(r) for r in sinks.written_counts(spark, written).collect()] == [("vitals_missingness", 2)]
 
 
+@pytest.mark.parametrize("units", [("ns", "us"), ("us", "ns"), ("us", "ms")])
+def test_each_file_of_a_table_is_read_in_its_own_time_unit(spark, tmp_path, units):
+    import datetime as dt
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    # Made-up rows: one table whose files store the same time in different units.
+    folder, time = tmp_path / "my vitals.parquet", dt.datetime(2024, 1, 1, 10, tzinfo=dt.UTC)
+    folder.mkdir()
+    for k, unit in enumerate(units):
+        pq.write_table(pa.table({"k": [k], "t": pa.array([time], pa.timestamp(unit, "UTC"))}), folder / f"part-{k}.parquet")
+    df = tables.read_parquet(spark, str(folder))
+    assert dict(df.dtypes)["t"] == "timestamp"
+    assert sorted(tuple(r) for r in df.select("k", F.unix_micros("t")).collect()) == [(k, int(time.timestamp()) * 10**6) for k in (0, 1)]
+
+
 def test_nanosecond_parquet_is_read_as_micro_timestamps(spark, tmp_path):
     import pandas as pd
     import pyarrow as pa

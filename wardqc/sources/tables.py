@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import os
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from wardqc.contracts import CONTRACTS
@@ -50,18 +53,50 @@ def nanosecond_columns(spark: SparkSession, path: str) -> list[str]:
         reader.close()
 
 
+def data_files(spark: SparkSession, path: str) -> list[str]:
+    """The files that Spark reads for a path."""
+    jvm = spark.sparkContext._jvm
+    found = spark.read.schema("unread int").parquet(path).inputFiles()
+    return sorted(str(jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(f)).toString()) for f in found)
+
+
+def have_same_types(spark: SparkSession, path: str) -> bool:
+    """Whether the columns of all files have the same types, nanoseconds apart from other times: one job over all footers."""
+    probe = spark.newSession()
+    probe.conf.set(NANOS_AS_LONG, "true")
+    try:
+        probe.read.option("mergeSchema", True).parquet(path)
+    except (PySparkException, Py4JJavaError):
+        return False
+    return True
+
+
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     """Parquet with its stored types; nanosecond timestamps become microsecond UTC timestamps.
 
     Spark rejects nanosecond timestamps unless it reads them as whole
     nanoseconds; when a file has such columns, that session setting is
     switched on and the columns are converted, truncating to the microsecond.
+    Files of one table that differ in their units are converted by group.
     """
-    nanos = nanosecond_columns(spark, path)
+    files = data_files(spark, path)
+    if len(files) < 2 or have_same_types(spark, path):
+        return in_microseconds(spark, spark.read, [path], nanosecond_columns(spark, path))
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for f in files:
+        groups.setdefault(tuple(nanosecond_columns(spark, f)), []).append(f)
+    if len(groups) == 1:
+        return in_microseconds(spark, spark.read, [path], list(*groups))
+    parts = [in_microseconds(spark, spark.read.option("basePath", path), group, list(nanos)) for nanos, group in groups.items()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
+def in_microseconds(spark: SparkSession, reader: DataFrameReader, paths: list[str], nanos: list[str]) -> DataFrame:
+    """The Parquet files with their nanosecond columns `nanos` converted."""
     if not nanos:
-        return spark.read.parquet(path)
+        return reader.parquet(*paths)
     spark.conf.set(NANOS_AS_LONG, "true")
-    df = spark.read.parquet(path)
+    df = reader.parquet(*paths)
     return df.withColumns({c: F.timestamp_micros(F.floor(F.col(c) / F.lit(1000)).cast("bigint")) for c in nanos})
 
 
