@@ -34,6 +34,16 @@ def test_rule_csv_with_bom_crlf_and_padding(spark, tmp_path):
     assert rows == [("sodium", 90.0, 210.0), ("troponin_t", 0.0, None)]
 
 
+def test_fixed_width_keeps_rows_that_equal_the_header(spark, tmp_path):
+    # Made-up rows: two files with a header, one without, and data rows with the header's text.
+    folder = tmp_path / "t.fst"
+    folder.mkdir()
+    for name, lines in {"a": ["id  name", "1   x", "id  name", "id  name"], "b": ["id  name", "2   y"], "c": ["3   z", "id  name"]}.items():
+        (folder / name).write_text("\r\n".join(lines) + "\r\n")
+    rows = read_fixed_width(spark, str(folder)).collect()
+    assert sorted(tuple(r) for r in rows) == [("1", "x"), ("2", "y"), ("3", "z"), *[("id", "name")] * 3]
+
+
 def test_fixed_width_spans_and_binary_refusal(spark, tmp_path):
     path = tmp_path / "vitals.fst"
     path.write_text("id    vital_category  vital_value\n"

@@ -159,6 +159,15 @@ def used_positions(lines: DataFrame) -> str:
     return "".join("x" if i in used else " " for i in range(max(used, default=-1) + 1))
 
 
+def rows_like_header(lines: DataFrame, header: str) -> int:
+    """How many lines equal the header without being the first line of their file."""
+    value = F.regexp_replace("value", "\r$", "")
+    placed = lines.select((value == F.lit(header)).alias("equal"), F.col("_metadata.file_path").alias("file"),
+                          F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id()).alias("place"))
+    files = placed.groupBy("file").agg(F.count_if("equal").alias("n"), F.min_by("equal", "place").alias("first"))
+    return files.agg(F.sum(F.col("n") - F.coalesce(F.col("first").cast("int"), F.lit(0)))).first()[0]
+
+
 class BinaryContentError(ValueError):
     """A file given as text holds binary data."""
 
@@ -173,8 +182,9 @@ def read_fixed_width(
     """Fixed-width text with a header line; spans inferred from all lines.
 
     Only the header and one pattern of used positions per task reach the
-    driver; the split into columns runs on the executors.  Binary content is
-    refused.
+    driver; the split into columns runs on the executors.  The header is
+    dropped where it is the first line of a file; rows with the same text are
+    kept, after all others.  Binary content is refused.
     """
     lines = spark.read.option("lineSep", "\n").text(path)
     first = lines.first()
@@ -187,7 +197,10 @@ def read_fixed_width(
         spans = fixed_width_spans([header, used_positions(lines)])
     names = [header[a:b].strip() or f"column_{i}" for i, (a, b) in enumerate(spans)]
     value = F.regexp_replace(F.col("value"), "\r$", "")
-    body = lines.where(value != F.lit(header)).select(*[
+    rows, repeated = lines.where(value != F.lit(header)), rows_like_header(lines, header)
+    if repeated:
+        rows = rows.unionAll(spark.range(repeated).select(F.lit(header).alias("value")))
+    body = rows.select(*[
         F.trim(F.substring(value, a + 1, b - a)).alias(n) for (a, b), n in zip(spans, names)
     ])
     return infer_types(null_tokens(body, tokens), _text_columns(contract))
