@@ -128,6 +128,15 @@ def test_embedding_groups_equal_brute_force(spark):
     assert len({(r.vec_id, r.n_links, r.component_id) for r in found} & wanted) >= 0.98 * len(wanted) and len(found) == 306
 
 
+def test_embeddings_of_few_directions_miss_no_link(spark):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(3000, 4)) @ rng.normal(size=(4, 64))
+    table = spark.createDataFrame([(k, v.tolist(), 0) for k, v in enumerate(x)], "vec_id long, embedding array<double>, label int")
+    unit = x / np.linalg.norm(x, axis=1)[:, None]
+    near = (unit @ unit.T >= 0.98).sum(1) - 1
+    assert near.sum() > 3000 and {r.vec_id: r.n_links for r in embedding_duplicates(table).collect()} == dict(enumerate(near.tolist()))
+
+
 def test_url_rules_and_parts(spark):
     cases = {
         "http://A.Example.NET/en/x?q=1": ("a.example.net", "/en/x", "example.net/en/", "allow"),

@@ -2,8 +2,7 @@
 
 Two codebooks, one for each half of the vectors, span a grid of cells.  A
 vector lies in one cell and visits the nearest cells, in the order of a
-multi-sequence traversal, until a near copy lies in a visited cell with the
-target probability.  Cosines of the vectors that meet in a cell decide.
+multi-sequence traversal, until no near copy can lie in a further one.  Cosines of the vectors that meet in a cell decide.
 """
 
 from __future__ import annotations
@@ -23,6 +22,8 @@ from wardqc.llm.near_duplicates import spanning
 SAMPLE, CELL_SIZE, CODEWORDS = 20_000, 64, 256
 #: Vectors of each side that meet in one task's group; larger cells become several groups.
 GROUP = 1024
+#: More than the rounding errors of a squared distance.
+ROUNDING = 1e-9
 
 
 def fit_codebook(half: np.ndarray, size: int, rounds: int = 10) -> np.ndarray:
@@ -78,7 +79,7 @@ def is_valid(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def place_in_cells(classes: DataFrame, cosine: float, recall: float) -> DataFrame:
+def place_in_cells(classes: DataFrame, cosine: float) -> DataFrame:
     """`classes` with `cells`, the visited cells; the first one is the vector's own."""
     totals = classes.agg(F.count("*").alias("n"), F.max(F.size("vector")).alias("size")).first()
     n, size = totals.n, totals.size or 1
@@ -86,9 +87,8 @@ def place_in_cells(classes: DataFrame, cosine: float, recall: float) -> DataFram
     x, half = unit(sample.vector, size), (size + 1) // 2
     codewords = int(min(CODEWORDS, np.ceil(np.sqrt(n / CELL_SIZE)))) or 1
     books = [fit_codebook(part, codewords) if part.size else np.zeros((1, part.shape[1])) for part in (x[:, :half], x[:, half:])]
-    # Two vectors at the least cosine lie sqrt(2 - 2 cosine) apart.  The part of that across a border is nearly normal,
-    # so both halves' parts together stay below this with the probability `recall`.
-    reach = (2 - 2 * cosine) / size * -2 * np.log(1 - recall)
+    # Two vectors at the least cosine lie sqrt(2 - 2 cosine) apart, and no border between them is further away.
+    reach = 2 - 2 * cosine + ROUNDING
 
     @F.pandas_udf("array<int>")
     def visit(vectors: pd.Series) -> pd.Series:
@@ -146,7 +146,7 @@ def links_within_cells(placed: DataFrame, cosine: float) -> DataFrame:
 
 def embedding_duplicates(
     vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label",
-    cosine: float = 0.98, recall: float = 0.9999,
+    cosine: float = 0.98,
 ) -> DataFrame:
     """Near copies among vectors of the same label: vec_id, n_links, component_id, kept.
 
@@ -162,7 +162,7 @@ def embedding_duplicates(
     valid = is_valid(F.col("vector")) & F.col("label").isNotNull()
     classes = rows.where(valid).groupBy("label", "vector").agg(F.count("*").alias("copies"), F.min("vec_id").alias("least"))
     classes = materialize(classes.withColumn("class", F.monotonically_increasing_id()), "vector-classes")
-    placed = materialize(place_in_cells(classes, cosine, recall), "vector-cells")
+    placed = materialize(place_in_cells(classes, cosine), "vector-cells")
     links = materialize(links_within_cells(placed, cosine), "vector-links")
 
     roots = components(links.select("a", "b")).withColumnRenamed("node", "class")
