@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardqc.llm.benchmark_leaks import benchmark_leaks
+from wardqc.llm.centroid_clusters import centroid_clusters
+from wardqc.llm.conversation_trie import conversation_trie
 from wardqc.llm.embedding_duplicates import embedding_duplicates
 from wardqc.llm.language_id import identify_languages
 from wardqc.llm.near_duplicates import near_duplicates
+from wardqc.llm.nearest_neighbours import nearest_neighbours
 from wardqc.llm.piece_codec import decode_pieces, encode_texts
 from wardqc.llm.quality import grade_documents
 from wardqc.llm.text_likelihood import text_likelihoods
@@ -79,3 +82,18 @@ def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
 def group_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Links and group of near copies of every embedding."""
     return embedding_duplicates(read_table(spark, folder, "embeddings"))
+
+
+def build_conversation_trie(spark: SparkSession, folder: str) -> DataFrame:
+    """The turns that conversations share, as a prefix trie."""
+    return conversation_trie(read_table(spark, folder, "conversations"))
+
+
+def find_nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest other embeddings of every fiftieth one."""
+    return nearest_neighbours(read_table(spark, folder, "embeddings"))
+
+
+def cluster_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest of eight centroids for every embedding."""
+    return centroid_clusters(read_table(spark, folder, "embeddings"))
