@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -11,7 +12,7 @@ import pandas as pd
 TABLES = (
     "patient", "hospitalization", "adt", "vitals", "labs", "respiratory_support",
     "medication_admin_continuous", "patient_assessments", "patient_position",
-    "microbiology_culture", "outlier_thresholds",
+    "microbiology_culture", "encounter_demographic_disposition", "outlier_thresholds",
 )
 
 
@@ -40,6 +41,8 @@ def _norm_cell(v):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
         return v.value // 1000
+    if isinstance(v, datetime.date):
+        return pd.Timestamp(v).value // 1000
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         return _norm_cell(v.item())
     if isinstance(v, bool):

@@ -9,6 +9,8 @@ across tasks (skew-join handling) or broadcasts the stays when they are small.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -103,3 +105,27 @@ def key_disagreements(df: DataFrame, key: str, attr: str, parent: DataFrame) ->
         F.coalesce(F.sum(F.when(matched & F.col("__a").isNotNull() & F.col("__same").isNull(), F.col("__n"))),
                    F.lit(0)).cast("bigint").alias("disagreeing_rows"),
     )
+
+
+def coverage_by_month(stays: DataFrame, events: dict[str, DataFrame], key: str = "hospitalization_id",
+                      admission: str = "admission_dttm") -> DataFrame:
+    """Per UTC month of admission and event table: stays, those with any rows, their percent and their rows.
+
+    All event tables are reduced to rows per stay and table in one pass, so a
+    stay with very many rows is one row by the time it meets its admission.
+    Every month that has stays appears with every table.  Copies of a stay
+    count once; stays without an admission time are left out.
+    """
+    names = list(events)
+    keys = reduce(DataFrame.unionAll, [df.select(F.col(key).alias("__k"), F.lit(i).alias("__table")) for i, df in enumerate(events.values())])
+    rows = keys.where("__k is not null").groupBy("__k").agg(*(F.count_if(F.col("__table") == i).alias(f"__n{i}") for i in range(len(names))))
+    day = F.floor(F.unix_micros(F.min(admission)) / F.lit(86_400 * 1_000_000)).cast("int")
+    admitted = stays.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("__k")).agg(F.trunc(F.date_from_unix_date(day), "month").alias("admission_month"))
+    months = admitted.where("admission_month is not null").join(rows, "__k", "left").groupBy("admission_month").agg(
+        F.count("*").alias("stays"), *(F.count_if(F.col(f"__n{i}") > 0).alias(f"__c{i}") for i in range(len(names))),
+        *(F.coalesce(F.sum(f"__n{i}"), F.lit(0)).alias(f"__r{i}") for i in range(len(names))),
+    )
+    cells = F.array(*(F.struct(F.lit(n).alias("table_name"), F.col(f"__c{i}").alias("covered_stays"), F.col(f"__r{i}").alias("event_rows")) for i, n in enumerate(names)))
+    return months.select("admission_month", "stays", F.inline(cells)).select(
+        "admission_month", "table_name", "stays", "covered_stays", (F.col("covered_stays") * 100.0 / F.col("stays")).alias("covered_pct"), "event_rows"
+    )

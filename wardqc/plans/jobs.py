@@ -7,17 +7,19 @@ hand the frames to the operators, which hold all the logic.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardqc import contracts as K
+from wardqc.functions.values import null_nan
 from wardqc.operators import (
-    histograms, integrity, intervals, profile, ranges, reshape, schema, stats, text, vocabulary,
+    covering, crosswalk, drift, histograms, integrity, intervals, profile, ranges, ranking, reshape, schema, stats, text, vocabulary,
 )
-from wardqc.plans import dataset, suites
-from wardqc.session import run_dir
+from wardqc.plans import cleaning, dataset, suites
+from wardqc.session import join_path, run_dir
 from wardqc.sources import sinks, tables
 
 
@@ -116,6 +118,12 @@ def name_category_mapping_all(spark, folder):
     return _per_table(spark, folder, lambda n, df: profile.name_category_mapping(df))
 
 
+def label_crosswalk_all(spark, folder, out_dir: str | None = None):
+    """One standard label for each site label of every table, written as a table."""
+    found = _per_table(spark, folder, lambda n, df: crosswalk.label_crosswalk(df))
+    return sinks.write_table(found, join_path(out_dir or run_dir(spark, "crosswalk"), "label_crosswalk.parquet"))
+
+
 def mapping_union_patient(spark, folder):
     patient = read(spark, folder, "patient")
     pairs = [(f"{p}_name", f"{p}_category") for p in K.PATIENT.pair_prefixes]
@@ -373,9 +381,52 @@ def qc_adt_report(spark, folder):
     return _suite(spark, folder, "adt")
 
 
-def qc_dataset_run(spark, folder):
+def qc_encounter_disposition_report(spark, folder):
+    return _suite(spark, folder, "encounter_demographic_disposition")
+
+
+def qc_dataset_run(spark, folder, out_dir: str | None = None):
+    """Findings of every table; a run that is given the folder of an earlier one goes on from there."""
     paths = tables.table_paths(folder, list(K.DATA_TABLES) + [K.RULES_TABLE])
-    return dataset.run_dataset(spark, paths, run_dir(spark, "dataset-report"))
+    return dataset.run_dataset(spark, paths, out_dir or run_dir(spark, "dataset-report"))
+
+
+def clean_dataset(spark, folder, out_dir: str | None = None):
+    """Writes every table without repeats, unconvertible and implausible values, and counts what was done."""
+    names = [*K.CONTRACTS, K.RULES_TABLE]
+    return cleaning.clean_dataset(spark, {n: read(spark, folder, n) for n in names}, out_dir or run_dir(spark, "clean-dataset"))
+
+
+def ordered_report_tables(spark, folder, out_dir: str | None = None):
+    """Every table's missing values and label mappings, written with the most frequent first, and their positions."""
+    out = out_dir or run_dir(spark, "ordered-report")
+    parts = []
+    for name, contract in K.DATA_TABLES.items():
+        df = read(spark, folder, name)
+        missing = profile.missingness(schema.conform_types(df, contract))
+        nothing = F.lit(None).cast("string")
+        parts.append(missing.select(F.lit(name).alias("table_name"), F.lit("missingness").alias("listing"), "column_name",
+                                    nothing.alias("name"), nothing.alias("category"), F.col("missing_count").alias("n")))
+        parts.append(profile.name_category_mapping(df).select(F.lit(name), F.lit("mappings"), "name_column", "name", "category", "counts"))
+    listings = sinks.write_table(reduce(DataFrame.unionAll, parts), join_path(out, "listings.parquet"))
+
+    def write(name: str) -> None:
+        own = listings.where(F.col("table_name") == name)
+        missing = own.where("listing = 'missingness'").select("column_name", F.col("n").alias("missing_count"))
+        sinks.write_csv(missing.orderBy(F.desc("missing_count"), "column_name"), join_path(out, f"{name}_missingness"), single_file=True)
+        columns = read(spark, folder, name).columns
+        pairs = profile.name_category_pairs(columns)
+        place = F.array_position(F.lit([n for n, _ in pairs]), F.col("column_name"))
+        mappings = own.where("listing = 'mappings'").orderBy(place, F.desc("n"), "name", "category")
+        mappings = mappings.select(F.col("column_name").alias("name_column"), F.replace("column_name", F.lit("_name"), F.lit("_category")).alias("category_column"),
+                                   "name", "category", F.col("n").alias("counts"))
+        sinks.write_csv(profile.mapping_union(mappings, pairs), join_path(out, f"{name}_mappings"))
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        list(pool.map(write, K.DATA_TABLES))
+    # All columns of a table's missing values form one group, the labels of each name column another.
+    grouped = listings.withColumn("group", F.when(F.col("listing") == "mappings", F.col("column_name")).otherwise(""))
+    return ranking.with_position(grouped, ["table_name", "listing", "group"], "n").drop("group")
 
 
 def export_report_csv(spark, folder):
@@ -446,3 +497,35 @@ def position_patient_mismatch(spark, folder):
     """Position rows whose patient id is missing or differs from their stay's patient."""
     return integrity.key_disagreements(read(spark, folder, "patient_position"), "hospitalization_id", "patient_id",
                                        read(spark, folder, "hospitalization"))
+
+
+def stay_coverage_by_month(spark, folder):
+    """Per admission month the share of stays that have any rows in each event table."""
+    return integrity.coverage_by_month(read(spark, folder, "hospitalization"), {t: read(spark, folder, t) for t in sorted(K.EVENT_TIMES)})
+
+
+def vital_quality_by_location(spark, folder):
+    """Per hospital and location type the vitals rows, missing values and outliers charted there."""
+    adt = schema.conform_types(read(spark, folder, "adt"), K.ADT)
+    located = covering.latest_covering(_vitals(spark, folder), adt, "hospitalization_id", "recorded_dttm", "in_dttm", "out_dttm",
+                                       ["hospital_id", "location_category"])
+    limited = ranges.with_limits(located, _limits(spark, folder, "vitals"), "vital_category")
+    return limited.groupBy(
+        F.col("covering").isNotNull().alias("in_location"), F.col("covering.hospital_id").alias("hospital_id"),
+        F.col("covering.location_category").alias("location_category"),
+    ).agg(
+        F.count("*").alias("readings"), F.count_if(F.col("vital_value").isNull()).alias("missing_values"),
+        F.count_if(ranges.is_outlier("vital_value", "__lower", "__upper")).alias("outliers"),
+    )
+
+
+def measurement_drift_by_quarter(spark, folder):
+    """Per vital sign and lab test how far its values moved from one quarter to the next."""
+    def values(df: DataFrame, table: str, category: str, time: str, value: str) -> DataFrame:
+        return df.select(F.lit(table).alias("table_name"), F.col(category).alias("category"), drift.quarter_start(time).alias("quarter"),
+                         null_nan(F.col(value)).alias("value")).dropna()
+
+    both = values(_vitals(spark, folder), "vitals", "vital_category", "recorded_dttm", "vital_value").unionAll(
+        values(_labs_numeric(spark, folder), "labs", "lab_category", "lab_result_dttm", "lab_value_numeric"))
+    return drift.drift_by_quarter(both, ["table_name", "category"]).select(
+        "table_name", "category", "quarter", "previous_quarter", "n", "previous_n", "distance")

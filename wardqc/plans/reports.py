@@ -15,9 +15,10 @@ log = logging.getLogger(__name__)
 
 
 def written(spark: SparkSession, result: DataFrame, name: str) -> DataFrame:
-    """The result, kept while it is written as the CSV folder `name` so that it is computed once."""
-    result = result.persist()
-    path = sinks.write_csv(result, join_path(run_dir(spark, "report"), name))
+    """The result, written first as a table, so that it is computed once, and then as the CSV folder `name`."""
+    folder = run_dir(spark, "report")
+    result = sinks.write_table(result, join_path(folder, f"{name}.parquet"))
+    path = sinks.write_csv(result, join_path(folder, name))
     log.info("wrote %s", path)
     return result
 

@@ -56,6 +56,7 @@ class SuiteSpec:
     summary: tuple[str, str] | None = None
     bins: int = 30
     mappings_per_pair: bool = False
+    stay_id: str = profile.HOSPITALIZATION_ID
 
 
 SUITES: dict[str, SuiteSpec] = {
@@ -73,6 +74,7 @@ SUITES: dict[str, SuiteSpec] = {
     "respiratory_support": SuiteSpec(
         K.RESPIRATORY_SUPPORT, rule_set="respiratory_support", mappings_per_pair=True,
     ),
+    "encounter_demographic_disposition": SuiteSpec(K.ENCOUNTER_DEMOGRAPHIC_DISPOSITION, stay_id="encounter_id"),
     "vitals": SuiteSpec(
         K.VITALS, rule_set="vitals", category="vital_category", value="vital_value",
         summary=("vital_category", "vital_value"),
@@ -108,9 +110,7 @@ def _q(name: str):
 
 def _written(df: DataFrame) -> DataFrame:
     """The table as written to the shared working folder."""
-    path = run_dir(df.sparkSession, "value-counts")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return sinks.write_table(df, run_dir(df.sparkSession, "value-counts"))
 
 
 def run_suite(
@@ -141,7 +141,7 @@ def run_suite(
     R = rep.results
 
     raw = profile.sample_percent(df, percent, seed)
-    R["overview"] = profile.table_overview(raw)
+    R["overview"] = profile.table_overview(raw.withColumnRenamed(spec.stay_id, profile.HOSPITALIZATION_ID))
     R["preview"] = profile.preview(raw)
 
     val_rows = schema.validation_rows(raw.schema, contract)
@@ -273,7 +273,7 @@ def run_suite(
         if check == "overlaps" and n == -1:
             ov = R["overlapping_admissions"]
             if "adt_overlapping_admissions" in rep.written:
-                ov = spark.read.options(header=True, multiLine=True, **sinks.CSV_TEXT).csv(rep.written["adt_overlapping_admissions"])
+                ov = sinks.read_written_csv(spark, rep.written["adt_overlapping_admissions"])
             checks[i] = (check, ov.count(), warn, note)
 
     rep.findings = spark.createDataFrame(_findings_rows(table, checks), FINDINGS_SCHEMA)

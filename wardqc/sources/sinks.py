@@ -12,9 +12,23 @@ from wardqc.session import join_path
 # Quotes are doubled inside quoted values, and spaces and line breaks around labels survive.
 CSV_TEXT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+#: On reading, an empty field is NULL and a quoted empty one is empty text, as they were written; the token itself never occurs.
+CSV_READ = {**CSV_TEXT, "header": True, "multiLine": True, "nullValue": "\x00"}
+
 WRITTEN_SCHEMA = "folder string, rows bigint"
 
 
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """The table as written to `path` in Parquet: what follows starts from the files and nothing is computed twice."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def read_written_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A CSV folder of this module, as text; NULL and empty text are told apart."""
+    return spark.read.options(**CSV_READ).csv(path)
+
+
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
     """One CSV folder with a header, replacing an earlier run's folder at `path`.
 
@@ -50,7 +64,7 @@ def written_counts(spark: SparkSession, written: dict[str, str]) -> DataFrame:
     """Reads each written folder back and counts its data rows."""
     parts = []
     for folder, path in written.items():
-        back = spark.read.options(header=True, multiLine=True, **CSV_TEXT).csv(path)
+        back = read_written_csv(spark, path)
         parts.append(back.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(folder).alias("folder"), "rows"))
     if not parts:
         return spark.createDataFrame([], WRITTEN_SCHEMA)

@@ -108,30 +108,20 @@ def read_rules_csv(spark: SparkSession, path: str) -> DataFrame:
     """A range-rule CSV (key, lower_limit, upper_limit) as typed rules.
 
     Accepts a UTF-8 byte-order mark, CRLF line ends and space-padded numbers;
-    an empty limit is NULL.  The key column, whatever its header, is returned
-    as `category`.
+    an empty limit is NULL, and infinite ones are kept.  The key column,
+    whatever its header, is returned as `category`, exactly as written: quoted
+    keys may hold commas, doubled quotes, line breaks and outer spaces.
     """
-    raw = (
-        spark.read.option("header", True)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("encoding", "UTF-8")
-        .csv(path)
-    )
-    first, lower, upper = raw.columns[0], "lower_limit", "upper_limit"
+    raw = spark.read.options(header=True, multiLine=True, escape='"', encoding="UTF-8",
+                             ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
     names = {c.replace("\ufeff", "").strip(): c for c in raw.columns}
-    lower = names.get("lower_limit", raw.columns[1])
-    upper = names.get("upper_limit", raw.columns[2])
+    lower, upper = names.get("lower_limit", raw.columns[1]), names.get("upper_limit", raw.columns[2])
 
     def num(c):
         t = F.trim(_q(c))
-        return F.when(t.rlike(PLAIN_NUMBER), t.try_cast("double"))
+        return F.when(t.rlike(_NUMBER), t.try_cast("double")).alias
 
-    return raw.select(
-        F.regexp_replace(F.trim(F.regexp_replace(_q(first), "\r", "")), "^\ufeff", "").alias("category"),
-        num(lower).alias("lower_limit"),
-        num(upper).alias("upper_limit"),
-    )
+    return raw.select(_q(raw.columns[0]).alias("category"), num(lower)("lower_limit"), num(upper)("upper_limit"))
 
 
 def fixed_width_spans(lines: list[str]) -> list[tuple[int, int]]:
