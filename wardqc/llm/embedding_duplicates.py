@@ -2,7 +2,7 @@
 
 Two codebooks, one for each half of the vectors, span a grid of cells.  A
 vector lies in one cell and visits the nearest cells, in the order of a
-multi-sequence traversal, until no near copy can lie in a further one.  Cosines of the vectors that meet in a cell decide.
+multi-sequence traversal, as far as it takes to meet the near copies of a sample.  Cosines of the vectors that meet in a cell decide.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ from wardqc.llm.near_duplicates import spanning
 SAMPLE, CELL_SIZE, CODEWORDS = 20_000, 64, 256
 #: Vectors of each side that meet in one task's group; larger cells become several groups.
 GROUP = 1024
+#: Vectors whose true copies tell how far to go, and the factor by which to go further.
+PROBES, MARGIN = 1000, 1.1
 #: More than the rounding errors of a squared distance.
 ROUNDING = 1e-9
 
@@ -79,31 +81,73 @@ def is_valid(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
+def cell_distance(x: np.ndarray, y: np.ndarray, books: list[np.ndarray]) -> np.ndarray:
+    """How far each vector of `x` has to go to visit the cell of the same row of `y`."""
+    half, row = books[0].shape[1], np.arange(len(x))
+    total = np.zeros(len(x))
+    for a, b, words in ((x[:, :half], y[:, :half], books[0]), (x[:, half:], y[:, half:], books[1])):
+        total += beyond_border(a, words)[row, ((words**2).sum(1) - 2 * b @ words.T).argmin(1)]
+    return total
+
+
+def visiting_distance(classes: DataFrame, sample: np.ndarray, books: list[np.ndarray], cosine: float) -> float:
+    """How far vectors have to go to meet their near copies.
+
+    It is the larger of two measured distances: that of the true copies of
+    PROBES vectors among all, and that of made-up copies just within
+    `cosine`, which differ as other vectors of the sample do.  The latter covers
+    copies that have no like among the probes, also where vectors vary in few
+    directions.  No copy is further away than the squared distance of two vectors.
+    """
+    size, farthest = sample.shape[1], 2 - 2 * cosine + ROUNDING
+    rng = np.random.default_rng(0)
+    other = sample[rng.permutation(len(sample))] - sample[rng.permutation(len(sample))]
+    other -= (other * sample).sum(1, keepdims=True) * sample
+    length = np.linalg.norm(other, axis=1, keepdims=True)
+    made = cosine * sample + np.sqrt(1 - cosine**2) * np.divide(other, length, out=np.zeros_like(other), where=length > 1e-9)
+    needed = float(cell_distance(sample, made, books).max(initial=0))
+
+    rank = F.pmod(F.xxhash64("class", F.lit("probe")), F.lit(1 << 30))
+    probes = classes.orderBy(rank).limit(PROBES).select("class", "label", "vector").toPandas()
+    asked, names, labels = unit(probes.vector, size), probes["class"].to_numpy(), probes.label.to_numpy()
+
+    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            y = unit(batch.vector, size)
+            i, j = np.nonzero((asked @ y.T >= cosine) & (labels[:, None] == batch.label.to_numpy()) & (names[:, None] != batch["class"].to_numpy()))
+            for part in np.array_split(np.arange(len(i)), len(i) // 10_000 + 1):
+                yield pd.DataFrame({"needed": [cell_distance(asked[i[part]], y[j[part]], books).max(initial=0)]})
+
+    true = classes.select("class", "label", "vector").mapInPandas(measure, "needed double")
+    measured = true.agg(F.max("needed").alias("most")).first().most
+    return min(farthest, MARGIN * max(needed, measured or 0.0) + ROUNDING)
+
+
 def place_in_cells(classes: DataFrame, cosine: float) -> DataFrame:
-    """`classes` with `cells`, the visited cells; the first one is the vector's own."""
+    """`classes` with `cells`, the visited cells, the vector's own first, and the vector at length one as `packed` bytes."""
     totals = classes.agg(F.count("*").alias("n"), F.max(F.size("vector")).alias("size")).first()
     n, size = totals.n, totals.size or 1
     sample = classes.where(F.pmod(F.xxhash64("class", F.lit("codebook")), F.lit(n + 1)) < SAMPLE).select("vector").limit(2 * SAMPLE).toPandas()
     x, half = unit(sample.vector, size), (size + 1) // 2
     codewords = int(min(CODEWORDS, np.ceil(np.sqrt(n / CELL_SIZE)))) or 1
     books = [fit_codebook(part, codewords) if part.size else np.zeros((1, part.shape[1])) for part in (x[:, :half], x[:, half:])]
-    # Two vectors at the least cosine lie sqrt(2 - 2 cosine) apart, and no border between them is further away.
-    reach = 2 - 2 * cosine + ROUNDING
+    reach = visiting_distance(classes, x, books, cosine) if n else 0.0
 
-    @F.pandas_udf("array<int>")
-    def visit(vectors: pd.Series) -> pd.Series:
-        rows = []
+    @F.pandas_udf("struct<cells: array<int>, packed: binary>")
+    def visit(vectors: pd.Series) -> pd.DataFrame:
+        cells, packed = [], []
         for start in range(0, len(vectors), 1000):
             y = unit(vectors[start : start + 1000], size)
-            rows += map(nearest_cells, beyond_border(y[:, :half], books[0]), beyond_border(y[:, half:], books[1]), [reach] * len(y))
-        return pd.Series(rows)
+            cells += map(nearest_cells, beyond_border(y[:, :half], books[0]), beyond_border(y[:, half:], books[1]), [reach] * len(y))
+            packed += [v.tobytes() for v in y]
+        return pd.DataFrame({"cells": cells, "packed": packed})
 
-    return classes.withColumn("cells", visit("vector"))
+    return classes.select("label", "class", "copies", visit("vector").alias("v")).select("label", "class", "copies", "v.cells", "v.packed")
 
 
 def links_within_cells(placed: DataFrame, cosine: float) -> DataFrame:
     """(a, b, n): for a class `a` the vectors `n` that it is linked to in one group, and a class `b` of its component there."""
-    visits = placed.select("label", "class", "copies", "vector", F.posexplode("cells").alias("rank", "cell"))
+    visits = placed.select("label", "class", "copies", "packed", F.posexplode("cells").alias("rank", "cell"))
     sizes = visits.groupBy("label", "cell").agg(F.count_if(F.col("rank") == 0).alias("held"), F.count("*").alias("met")).where("held > 0 and met > 1")
     rows = F.ceil(F.col("held") / GROUP).cast("int")
     columns = F.ceil(F.col("met") / GROUP).cast("int")
@@ -116,32 +160,29 @@ def links_within_cells(placed: DataFrame, cosine: float) -> DataFrame:
 
     # Each visitor meets every part of the cell's own vectors, and each of those every part of the visitors.
     dealt = visits.join(sizes.select("label", "cell", rows.alias("rows"), columns.alias("columns")), ["label", "cell"])
-    member = F.struct("class", "copies", "vector")
+    member = F.struct("class", "copies", "packed")
     guests = dealt.select("label", "cell", every("rows").alias("i"), own("columns").alias("j"), F.lit(False).alias("home"), member.alias("member"))
     hosts = dealt.where("rank = 0").select("label", "cell", own("rows").alias("i"), every("columns").alias("j"), F.lit(True).alias("home"), member.alias("member"))
-    groups = guests.unionAll(hosts).groupBy("label", "cell", "i", "j").agg(F.collect_list(F.struct("home", "member")).alias("met"))
+    sides = {side: F.collect_list(F.when(F.col("home") == (side == "host"), F.col("member"))) for side in ("host", "guest")}
+    groups = guests.unionAll(hosts).groupBy("label", "cell", "i", "j").agg(*(met.alias(side) for side, met in sides.items())).where("size(host) > 0 and size(guest) > 0")
+    fields = [F.col(f"{side}.{field}").alias(f"{side}_{field}") for side in sides for field in ("class", "copies", "packed")]
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for met in batch.met:
-                sides = [[m["member"] for m in met if m["home"] is home] for home in (True, False)]
-                if not all(sides):
-                    continue
-                size = max(len(m["vector"]) for side in sides for m in side)
-                host, guest = (unit(pd.Series([m["vector"] for m in side]), size) for side in sides)
-                names = np.array([m["class"] for side in sides for m in side])
+            for met in batch.itertuples(index=False):
+                host, guest = (np.frombuffer(b"".join(side)).reshape(len(side), -1) for side in (met.host_packed, met.guest_packed))
+                names = np.concatenate([met.host_class, met.guest_class])
                 g, h = np.nonzero(guest @ host.T >= cosine)
                 other = names[len(host) + g] != names[h]
                 g, h = g[other], h[other]
                 if not len(g):
                     continue
                 root = spanning(len(names), [(g + len(host), h)])
-                copies = np.array([m["copies"] for m in sides[0]])
-                n = np.concatenate([np.zeros(len(host)), np.bincount(g, copies[h], len(guest))]).astype(np.int64)
+                n = np.concatenate([np.zeros(len(host)), np.bincount(g, met.host_copies[h], len(guest))]).astype(np.int64)
                 linked = np.unique(np.concatenate([g + len(host), h]))
                 yield pd.DataFrame({"a": names[linked], "b": names[root[linked]], "n": n[linked]})
 
-    return groups.select("met").mapInPandas(compare, "a long, b long, n long")
+    return groups.select(*fields).mapInPandas(compare, "a long, b long, n long")
 
 
 def embedding_duplicates(
@@ -150,6 +191,9 @@ def embedding_duplicates(
 ) -> DataFrame:
     """Near copies among vectors of the same label: vec_id, n_links, component_id, kept.
 
+    Links below `cosine` are never made; the share of the others that is found rests on a sample and
+    was complete wherever it was measured.
+
     `n_links` counts the other vectors found with a cosine of at least
     `cosine`, `component_id` is the smallest id that links lead to, and `kept`
     marks the vector of that id.  Vectors that are null, all zero or hold null
