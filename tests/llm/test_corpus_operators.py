@@ -3,6 +3,8 @@
 import os
 import random
 import re
+import zlib
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -12,7 +14,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from wardqc.llm import common, piece_codec, quality, text_likelihood
+from wardqc.llm import common, language_id, piece_codec, quality, text_likelihood, url_filter
 from wardqc.llm.benchmark_leaks import benchmark_leaks
 from wardqc.llm.embedding_duplicates import embedding_duplicates
 from wardqc.llm.language_id import identify_languages
@@ -154,6 +156,50 @@ def test_url_rules_and_parts(spark):
         assert (r.host, r.path, r.rule) == (host, path, rule) and r.verdict in ([verdict] if verdict else ["allow", "block"])
 
 
+def test_urls_of_sites_outside_the_training_table_are_judged_better_than_by_chance(spark):
+    """Each site is judged by a model that has seen none of its pages."""
+    table = url_filter.labelled_urls(spark)
+    site = F.regexp_extract("url", r"([^./]+[.][^/]+)", 1)
+    right = []
+    for part in range(3):
+        test = F.crc32(F.regexp_replace(site, "^(www|m|blog)[.]", "")) % 3 == part
+        pages = table.where(test).withColumn("page_id", F.monotonically_increasing_id())
+        judged = judge_urls(pages, table.where(~test), rules=()).join(pages.select("page_id", "label"), "page_id")
+        right += [(r.verdict == "block") == (r.label == 1) for r in judged.collect()]
+    print("share of right verdicts:", np.mean(right))
+    assert np.mean(right) > 0.6
+
+
+def test_a_small_language_keeps_its_words_beside_a_large_one(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "ENTRIES", 30)
+    rng = random.Random(0)
+    large = [(" ".join(f"big{rng.choice('abcdefgh')}{rng.choice('abcdefgh')}" for _ in range(60)), "xx") for _ in range(300)]
+    rows = [(3 * k, t, lang) for k, (t, lang) in enumerate([*large, *[("petit mot rare", "yy")] * 6])]
+    rows += [(9001, "petit mot", None), (9002, "½ ² Ⅷ", None), (9003, "Ⅷ x", None)]
+    found = {r.doc_id: (r.lang_pred, r.score) for r in identify_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    assert found[9001][0] == "yy" and found[9002] == ("und", 0.0) and found[9003][0] in ("xx", "yy")
+
+
+def test_many_grades_and_the_lowest_acceptable_one(spark):
+    """Ten grades: all count in training, and `at_least` draws the line."""
+    rows = [(k, f"word{k % 10} " * 20, float(k % 10)) for k in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality double")
+    graded = quality.grade_documents(docs.drop("quality"), docs.drop("text"), at_least=4.0).join(docs, "doc_id").collect()
+    assert np.mean([r.selected == (r.quality >= 4) for r in graded]) > 0.95
+
+
+def test_base_score_and_word_counts_equal_the_formula(spark, odd_docs):
+    rows = [(r.doc_id, r.text) for r in odd_docs.where("doc_id is not null").collect()] + [(k, f"w{k % 5} w{k % 3} once{k}") for k in range(100, 160)]
+    words = {k: (t or "").lower().split() for k, (_, t) in enumerate(rows)}
+    held = {k: zlib.crc32(str(i).encode()) % 7 == 2 for k, (i, _) in enumerate(rows)}
+    counts = Counter(w for k, ws in words.items() if not held[k] for w in [*ws, None])
+    total, distinct = sum(counts.values()), len(counts)
+    want = sorted((rows[k][0], held[k], len(ws) + 1, sum(counts[w] > 0 for w in [*ws, None]), total,
+                   round(sum(np.log10((counts[w] + 1) / (total + distinct + 1)) for w in [*ws, None]), 6)) for k, ws in words.items())
+    found = text_likelihood.text_likelihoods(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((*r[:5], round(r.base_score, 6)) for r in found) == want
+
+
 def test_ordinal_model_orders_grades():
     rng = np.random.default_rng(4)
     x = rng.normal(size=(2000, 5))

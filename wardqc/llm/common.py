@@ -28,14 +28,14 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
 def training_sample(rows: DataFrame, by: str, key: str, size: int) -> DataFrame:
     """About `size` rows for each value of `by`, chosen by a hash of `key`, with the `weight` each stands for.
 
-    `by` takes few values; rows where it is null are left out.  The result has
-    at most twice `size` rows a value, whatever the table's size.
+    `by` takes few values; rows where it is null are left out.  The hash keeps
+    the number of rows close to `size`, whatever the table's size, as long as no key has many rows.
     """
     rows = rows.where(F.col(by).isNotNull())
     counts = {r[by]: r["n"] for r in rows.groupBy(by).agg(F.count("*").alias("n")).collect()}
     share = F.coalesce(*(F.when(F.col(by) == v, F.lit(min(1.0, size / n))) for v, n in counts.items()), F.lit(0.0))
     draw = F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    return rows.withColumn("weight", F.try_divide(F.lit(1.0), share)).where(draw < share).limit(2 * size * max(1, len(counts)))
+    return rows.withColumn("weight", F.try_divide(F.lit(1.0), share)).where(draw < share)
 
 
 def components(links: DataFrame) -> DataFrame:

@@ -14,21 +14,26 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardqc.llm.common import fold, materialize, training_sample
 
 WORD = re.compile(r"[^\W\d_]+")
 UNKNOWN = "und"
-#: Training texts of each language (twice as many in the worst case), known words and known n-grams.
-PER_LANGUAGE, WORDS, GRAMS = 2000, 60_000, 60_000
+#: Training texts of each language, and the words and n-grams that each language contributes.
+PER_LANGUAGE, ENTRIES = 2000, 20_000
 #: Longest n-gram and longest word that is kept as a whole.
 LONGEST, LONGEST_WORD = 5, 32
 #: Unseen words that a worker remembers.
 HELD = 1 << 18
 
 
+def words_in(text: str | None) -> list[str]:
+    """The words of a text in lower case; signs that only stand for numbers are none."""
+    return [w for w in WORD.findall((text or "").lower()) if w.isalpha() or any(map(str.isalpha, w))]
+
+
 @dataclass
 class LanguageModel:
     """For each known entry its log frequency in each language; words are marked by blanks around them."""
@@ -81,7 +86,7 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", key_c
             for lang, texts in batch.groupby("lang").text:
                 words, grams = Counter(), Counter()
                 for text in texts:
-                    words.update(WORD.findall(text.lower()))
+                    words.update(words_in(text))
                 for word, n in words.items():
                     whole = f"<{word}>"
                     for size in range(1, LONGEST + 1):
@@ -92,9 +97,11 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", key_c
                     yield pd.DataFrame({"entry": list(found), "kind": kind, "lang": lang, "n": list(found.values())}).astype({"entry": object})
 
     counted = sample.mapInPandas(count, "entry string, kind int, lang string, n long").groupBy("kind", "entry", "lang").agg(F.sum("n").alias("n"))
-    entries = counted.groupBy("kind", "entry").agg(F.sum("n").alias("all"), F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by"))
-    entries = materialize(entries, "language-entries")
-    kept = [r for kind, most in ((0, WORDS), (1, GRAMS)) for r in entries.where(F.col("kind") == kind).orderBy(F.desc("all"), "entry").limit(most).collect()]
+    # Each language has its own share of the entries, however few texts it has.
+    place = F.row_number().over(Window.partitionBy("kind", "lang").orderBy(F.desc("n"), "entry"))
+    ranked = materialize(counted.withColumn("place", place), "language-entries")
+    by = F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by")
+    kept = ranked.groupBy("kind", "entry").agg(by, F.min("place").alias("place")).where(F.col("place") <= ENTRIES).orderBy("kind", "entry").collect()
     languages = sorted({lang for r in kept for lang in r["by"]})
     # Frequencies are relative to the language's entries of the same kind, with half an occurrence for unseen ones.
     counts = np.array([[r["by"].get(lang, 0) + 0.5 for lang in languages] for r in kept]).reshape(len(kept), len(languages))
@@ -113,7 +120,7 @@ def language_column(docs: DataFrame, model: LanguageModel, text_col: str = "text
         known = Lookup(shared.value)
 
         def one(text: str | None) -> tuple[str, float]:
-            words = WORD.findall((text or "").lower())
+            words = words_in(text)
             if not words or not shared.value.languages:
                 return UNKNOWN, 0.0
             total = known.total(words)

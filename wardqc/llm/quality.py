@@ -98,7 +98,7 @@ def train(docs: DataFrame, ratings: DataFrame, id_col: str = "doc_id", text_col:
             packed = [features(t).tobytes() for t in batch.text]
             yield pd.DataFrame({"x": packed, "grade": batch.grade, "weight": batch.weight})
 
-    rows = sample.mapInPandas(extract, "x binary, grade double, weight double").limit(8 * PER_GRADE).collect()
+    rows = sample.mapInPandas(extract, "x binary, grade double, weight double").collect()
     if not rows:
         return GradeModel(np.zeros(1), np.zeros(2 * BUCKETS + 1), np.zeros(0))
     x = np.frombuffer(b"".join(r.x for r in rows), np.float32).reshape(len(rows), -1)
@@ -123,9 +123,10 @@ def grade_column(docs: DataFrame, model: GradeModel, text_col: str = "text", at_
 
 
 def grade_documents(
-    docs: DataFrame, ratings: DataFrame, id_col: str = "doc_id", text_col: str = "text", grade_col: str = "quality", keep_from: float = 0.5
+    docs: DataFrame, ratings: DataFrame, id_col: str = "doc_id", text_col: str = "text", grade_col: str = "quality", keep_from: float = 0.5,
+    at_least: float | None = None,
 ) -> DataFrame:
-    """Grades of every whole text: doc_id, expected_grade, tail (chance of the highest grade), selected.
+    """Grades of every whole text: doc_id, expected_grade, tail (chance of a grade of `at_least`, or else the highest), selected.
 
     `selected` is true where the chance reaches `keep_from`.  Ratings with a
     null grade are ignored and repeated ones count again; without any rating
@@ -134,5 +135,5 @@ def grade_documents(
     dropped.
     """
     model = train(docs, ratings, id_col, text_col, grade_col)
-    graded = docs.select(F.col(id_col).alias("doc_id"), grade_column(docs, model, text_col).alias("g"))
+    graded = docs.select(F.col(id_col).alias("doc_id"), grade_column(docs, model, text_col, at_least).alias("g"))
     return graded.select("doc_id", "g.*").withColumn("selected", F.col("tail") >= keep_from)

@@ -17,7 +17,7 @@ from functools import cached_property
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardqc.llm.common import fold, materialize
@@ -30,8 +30,8 @@ TOP, BRANCHES = 2, 1 << 18
 ROOM, PLACE_BITS = 1 << 20, 22
 #: Words whose counts every scoring task holds, and entries that a task counts before passing them on.
 FREQUENT, HELD = 50_000, 1 << 20
-#: Bytes that are scored at once.
-PIECE = 1 << 20
+#: Bytes that are scored at once, and characters of the texts that are held as words at once (a longer text is held by itself).
+PIECE, SLICE = 1 << 20, 1 << 21
 END = b"\n"
 MIX, FREE = np.uint64(0x9E3779B97F4A7C15), ~np.uint64(0)
 
@@ -314,6 +314,13 @@ def most_frequent(scores: DataFrame) -> Scorer:
     return Scorer(kept["context"].to_numpy().astype(np.uint64), kept["score"].to_numpy())
 
 
+def slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The batches in parts whose texts have about SLICE characters."""
+    for batch in batches:
+        part = batch.text.str.len().fillna(0).cumsum() // SLICE
+        yield from (rows for _, rows in batch.groupby(part.to_numpy()))
+
+
 def text_likelihoods(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", folds: int = 7, held_out: int = 2
 ) -> DataFrame:
@@ -339,7 +346,7 @@ def text_likelihoods(
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         scorer, logs = shared.value
-        for batch in batches:
+        for batch in slices(batches):
             rows, texts = [], [words_of(t) for t in batch.text]
             for found in texts:
                 rare = [w for w in found if w not in logs]
@@ -353,11 +360,7 @@ def text_likelihoods(
     schema = f"row long, doc_id {kind}, n_tokens long, n_known long, logs double, known_score double, rare array<binary>, contexts array<long>"
     scored = materialize(texts.select(F.monotonically_increasing_id().alias("row"), "*").mapInPandas(score, schema), "scored-texts")
 
-    def key(word: str) -> Column:
-        return F.xxhash64(word)
-
-    met = scored.select("row", F.explode("rare").alias("word")).select("row", key("word").alias("key"))
-    met = met.join(words.select(key("word").alias("key"), "n"), "key")
+    met = scored.select("row", F.explode("rare").alias("word")).join(words.select("word", "n"), "word")
     of_rare = met.groupBy("row").agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("n") + 1)).alias("rare_logs"))
     of_contexts = scored.select("row", F.explode("contexts").alias("context")).join(scores.select("context", "score"), "context")
     of_contexts = of_contexts.groupBy("row").agg(F.sum("score").alias("rare_score"))

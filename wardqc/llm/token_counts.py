@@ -22,7 +22,9 @@ PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L
 FAMILIAR = regex.compile(r"[\x00-\u0557\u2000-\u206f]*")
 #: Pre-tokens in the broadcast table, and characters of the longest: together they bound its size.
 FREQUENT, LONGEST = 50_000, 32
-#: Pre-tokens that a task counts and a worker remembers at once.
+#: Texts, and characters of each, in which the frequent pre-tokens are looked for; all texts are then counted as a whole.
+SAMPLE, OPENING = 2000, 20_000
+#: Pre-tokens that a worker remembers.
 HELD = 1 << 19
 
 
@@ -51,25 +53,14 @@ class Lengths(dict):
 
 
 def frequent_pieces(docs: DataFrame, text_col: str) -> list[str]:
-    """The most frequent pre-tokens of all texts, counted task by task.
-
-    Each task passes on its FREQUENT most common pre-tokens only, and forgets
-    rare ones when it holds too many: the table steers speed, not results.
-    """
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen: Counter = Counter()
-        for batch in batches:
-            for text in batch.text.dropna():
-                seen.update(PRE_TOKEN.findall(text))
-                if len(seen) > HELD:
-                    seen = Counter(dict(seen.most_common(HELD // 4)))
-        top = [(p, n) for p, n in seen.most_common(FREQUENT) if len(p) <= LONGEST and n > 1]
-        yield pd.DataFrame(top, columns=["piece", "n"]).astype({"piece": "object", "n": "int64"})
-
-    counted = docs.select(F.col(text_col).cast("string").alias("text")).mapInPandas(count, "piece string, n long")
-    top = counted.groupBy("piece").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "piece").limit(FREQUENT)
-    return [r.piece for r in top.collect()]
+    """The most frequent pre-tokens of about SAMPLE texts: the table steers speed, not results."""
+    text = F.col(text_col).cast("string")
+    share = SAMPLE / max(SAMPLE, docs.count())
+    draw = F.pmod(F.xxhash64(text), F.lit(1 << 30)) < F.lit(int(share * (1 << 30)))
+    seen: Counter = Counter()
+    for row in docs.where(draw).select(F.left(text, F.lit(OPENING)).alias("text")).limit(2 * SAMPLE).collect():
+        seen.update(PRE_TOKEN.findall(row.text or ""))
+    return [p for p, n in seen.most_common(FREQUENT) if len(p) <= LONGEST and n > 1]
 
 
 def token_counts(

@@ -26,8 +26,8 @@ LOOKALIKES = dict(zip("авекмнорстухіјѕԁգһӏαβεικνορτ
 SUBSTITUTES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
 #: Harmless phrases around words that can be insults.
 EXCEPTIONS = ("trash can", "trash bin", "clown fish", "class clown", "pathetic fallacy", "pond scum")
-#: Labelled texts of each label that training uses at most (twice as many in the worst case), and lexicon entries.
-PER_LABEL, ENTRIES = 3000, 20_000
+#: Labelled texts of each label that training uses.
+PER_LABEL = 3000
 #: Lengths of word beginnings that may enter the lexicon, and the longest whole word.
 STEMS, LONGEST = range(4, 8), 24
 
@@ -106,7 +106,7 @@ def learn_weights(sample: DataFrame) -> dict[str, float]:
     weight = F.log((F.col("in_toxic") + 0.5) / (bad + 1)) - F.log((F.col("in_other") + 0.5) / (good + 1))
     # An entry counts if it is seen in at least five toxic texts and ten times as often there as elsewhere.
     clear = counted.withColumn("weight", weight).where((F.col("in_toxic") >= 5) & (F.col("weight") > float(np.log(10))))
-    return {r.entry: r.weight for r in clear.orderBy(F.desc("in_toxic"), "entry").limit(ENTRIES).collect()}
+    return {r.entry: r.weight for r in clear.collect()}
 
 
 def scores(weight: np.ndarray, words: np.ndarray, curve: np.ndarray) -> np.ndarray:
@@ -149,7 +149,7 @@ def score_toxicity(
         for part in parts:
             yield pd.DataFrame([lexicon.measure(t) for t in part], columns=["weight", "words"]).astype({"weight": float, "words": "int64"})
 
-    rows = sample.select(measure("text").alias("m"), "toxic", "weight").limit(8 * PER_LABEL).collect()
+    rows = sample.select(measure("text").alias("m"), "toxic", "weight").collect()
     measured = [np.array(c, float) for c in zip(*((r.m.weight, r.m.words, r.toxic, r.weight) for r in rows), strict=True)]
     curve = fit_curve(*measured) if rows else np.array([-2.0, 1.0, 0.0])
 

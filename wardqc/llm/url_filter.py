@@ -22,17 +22,26 @@ LENGTHS, BUCKETS = (3, 4, 5), 1 << 14
 #: (verdict, host and path) of the default policy.
 DEFAULT_RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
 
-#: Made-up site names for the training table: kinds of sites that a text corpus leaves out, and ordinary ones.
+#: Well-known hosts of kinds that public filter lists block: advertising and tracking, gambling, file sharing, adult
+#: video, mail-order pharmacies, link shorteners and content mills.
 BLOCKED_SITES = """
-online-casino casino-royal casino-bonus free-casino sports-betting best-bets poker-win lotto-win bingo-jackpot
-pills-online cheap-meds viagra-shop pharmacy-discount diet-pills adult-video adult-cams xxx-tube sex-dating
-porn-tube spam-mail link-farm spam-links seo-farm content-farm ads-server ad-tracker click-track popup-ads
-warez-crack free-crack torrent-movies phishing-login replica-watches payday-loans crypto-double cheap-replica
+doubleclick.net googlesyndication.com googleadservices.com adnxs.com adsrvr.org adform.net adroll.com advertising.com
+taboola.com outbrain.com criteo.com pubmatic.com rubiconproject.com openx.net casalemedia.com smartadserver.com
+scorecardresearch.com quantserve.com hotjar.com mixpanel.com popads.net popcash.net propellerads.com exoclick.com
+bet365.com betfair.com williamhill.com ladbrokes.com pokerstars.com partypoker.com 888casino.com leovegas.com
+draftkings.com fanduel.com unibet.com bwin.com thepiratebay.org 1337x.to rarbg.to yts.mx torrentz2.eu kickasstorrents.to
+pornhub.com xvideos.com xhamster.com redtube.com youporn.com canadapharmacy.com northwestpharmacy.com
+onlinepharmaciescanada.com canadadrugsdirect.com planetdrugsdirect.com pharmacychecker.com adf.ly bit.ly tinyurl.com ezinearticles.com hubpages.com
 """.split()
+#: Well-known hosts of reference works, news, teaching, public bodies and software.
 ALLOWED_SITES = """
-news gardener library weather university docs museum recipes traveller cityhall history science encyclopedia football theatre
-health school maps mathematics radio trains books nature photography archive bank law music hospital village astronomy parliament
-language market teacher geology airport chess census poetry
+wikipedia.org wiktionary.org britannica.com gutenberg.org archive.org nature.com sciencemag.org plos.org arxiv.org
+nytimes.com theguardian.com bbc.co.uk lemonde.fr spiegel.de elpais.com reuters.com apnews.com npr.org economist.com
+mit.edu stanford.edu harvard.edu ox.ac.uk cam.ac.uk ethz.ch coursera.org khanacademy.org edx.org nasa.gov noaa.gov
+nih.gov cdc.gov who.int europa.eu un.org worldbank.org loc.gov nationalarchives.gov.uk smithsonianmag.com
+github.com python.org apache.org debian.org mozilla.org kernel.org stackoverflow.com w3.org ietf.org gnu.org
+librarything.com libraryjournal.com openlibrary.org history.com historytoday.com worldhistory.org
+allrecipes.com lonelyplanet.com weather.com imdb.com goodreads.com openstreetmap.org metmuseum.org louvre.fr
 """.split()
 #: Host prefixes and page addresses that every site of the training table gets, so that they tell nothing.
 PREFIXES = ("", "www.", "m.", "blog.")
@@ -81,7 +90,7 @@ def labelled_urls(spark: SparkSession) -> DataFrame:
     table = spark.range(1).select(site)
     for name, values in (("prefix", PREFIXES), ("page", PAGES)):
         table = table.select("*", F.explode(F.array(*map(F.lit, values))).alias(name))
-    return table.select(F.concat(F.lit("https://"), "prefix", "site", F.lit(".test"), "page").alias("url"), "label")
+    return table.select(F.concat(F.lit("https://"), "prefix", "site", "page").alias("url"), "label")
 
 
 def judge_urls(
