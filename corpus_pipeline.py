@@ -17,8 +17,8 @@ from wardqc.llm.jobs import read_table, tokenizer_file
 from wardqc.llm.near_duplicates import near_duplicates
 from wardqc.llm.piece_codec import encode_texts
 
-#: Least chance of good quality, and least probability of the predicted language, that keep a document.
-GOOD, CERTAIN = 0.5, 0.5
+#: The lowest grade that is good enough, the least chance of it, and the least probability of the predicted language, that keep a document.
+ACCEPTABLE, GOOD, CERTAIN = 1, 0.5, 0.5
 
 
 def free_name(docs: DataFrame, name: str) -> str:
@@ -35,14 +35,18 @@ def numbered(docs: DataFrame, row: str) -> DataFrame:
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are unlikely to reach the highest quality grade."""
+    """Drop documents that are unlikely to reach an acceptable quality grade; without any rating all stay."""
     model = quality.train(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
-    return docs.where(quality.grade_column(docs, model)["tail"] >= GOOD)
+    if not len(model.thresholds):
+        return docs
+    return docs.where(quality.grade_column(docs, model, at_least=ACCEPTABLE)["tail"] >= GOOD)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters and those whose language stays in doubt."""
+    """Drop documents without letters and those whose language stays in doubt; without any known language all stay."""
     model = language_id.train(read_table(spark, sf_dir, "documents"))
+    if not model.languages:
+        return docs
     return docs.where(language_id.language_column(docs, model)["score"] >= CERTAIN)
 
 
