@@ -105,6 +105,32 @@ def test_benchmark_items_are_found_in_changed_copies(spark, odd_docs):
     assert {r.doc_id for r in benchmark_leaks(odd_docs, whole).collect()} == {1, 2}
 
 
+def test_benchmark_items_with_added_and_missing_words_equal_a_search_of_all_windows(spark):
+    rng = random.Random(11)
+    items = [(k, [f"b{k}x{j}" for j in range(rng.randrange(40, 70))]) for k in range(80)]
+    docs, truth = [], set()
+    for k, item in items:
+        words = list(item)
+        words[0], words[-1] = "first", "last"
+        for _ in range(k % 4):
+            place = rng.randrange(8, len(words) - 8)
+            words[place:place] = ["added"] if k % 3 else []
+            if k % 3 == 0:
+                del words[place]
+        text = [f"c{rng.randrange(900)}" for _ in range(40)] + words + [f"c{rng.randrange(900)}" for _ in range(40)]
+        docs.append((k, " ".join(text)))
+        wanted = {tuple(item[i : i + 5]) for i in range(len(item) - 4)}
+        for start in range(len(text) - len(item) + 1):
+            window = text[start : start + len(item)]
+            held = {tuple(window[i : i + 5]) for i in range(len(window) - 4)}
+            if len(held & wanted) / len(held | wanted) >= 0.8:
+                truth.add((k, k))
+    benchmark = spark.createDataFrame([(k, " ".join(item)) for k, item in items], "item_id long, text string")
+    found = benchmark_leaks(spark.createDataFrame(docs, "doc_id long, text string"), benchmark)
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == truth and 20 < len(truth) < 80
+    assert benchmark_leaks(spark.createDataFrame(docs, "doc_id long, text string"), benchmark.limit(0)).count() == 0
+
+
 def test_piece_ids_equal_the_library_and_decode_to_the_text(spark, odd_docs, tokenizers):
     path = os.path.join(tokenizers, "piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_file=path)

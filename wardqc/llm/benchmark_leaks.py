@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardqc.llm.common import materialize
@@ -65,13 +65,15 @@ def bag_similarity(a: str, b: str) -> Column:
     return F.expr(f"{shared} / (size({a}) + size({b}) - {shared})")
 
 
-def aligned_windows(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """(doc_id, length, words) of every item-sized window that an item's shingle lines up with.
+def aligned_windows(docs: DataFrame, items: DataFrame, similarity: float) -> DataFrame:
+    """(doc_id, length, words) of every item-sized window that an item's shingles line up with.
 
     `docs` and `items` hold arrays of words.  A window that shares no shingle
     with any item has similarity 0, so only places around shared shingles need
-    a fingerprint.  Near a text's ends the window is moved inside; a text
-    shorter than the item is one window.
+    a fingerprint.  Words that were added or left out make the shingles of one
+    passage line up with different starts; the best window can lie between them, so
+    all starts in between are taken too.  Near a text's ends the window is moved
+    inside; a text shorter than the item is one window.
     """
     seeds = items.select("words", F.size("words").alias("length"), F.explode(F.sequence(F.lit(0), F.size("words") - SHINGLE)).alias("offset"))
     seeds = seeds.select("length", "offset", shingle_at("words", F.col("offset")).alias("hash")).distinct()
@@ -80,11 +82,18 @@ def aligned_windows(docs: DataFrame, items: DataFrame) -> DataFrame:
     places = places.where(F.col("place") + SHINGLE <= F.size("words")).select("doc_id", "words", "place", shingle_at("words", F.col("place")).alias("hash"))
     last = F.greatest(F.size("words") - F.col("length"), F.lit(0))
     start = F.least(F.greatest(F.col("place") - F.col("offset"), F.lit(0)), last)
+    # So many words can be added or left out while the similarity is still reached.
+    shift = F.ceil(F.col("length") * (1 - similarity)).cast("int")
     parts = []
     for k in range(passes):
         found = places.join(F.broadcast(seeds.where(F.pmod("hash", F.lit(passes)) == k)), "hash")
-        parts.append(found.select("doc_id", "length", F.slice("words", start + 1, F.col("length")).alias("words")))
-    return reduce(DataFrame.unionAll, parts).distinct()
+        parts.append(found.select("doc_id", "length", start.alias("start"), F.slice("words", start + 1, F.col("length") + shift).alias("words")))
+    aligned = reduce(DataFrame.unionAll, parts).distinct()
+    following = F.lead("start").over(Window.partitionBy("doc_id", "length").orderBy("start"))
+    gap = F.col("gap")
+    between = F.sequence(F.lit(0), F.when((gap > 0) & (gap <= shift), gap - 1).otherwise(0))
+    moved = aligned.withColumn("gap", following - F.col("start")).select("doc_id", "length", "words", F.explode(between).alias("step"))
+    return moved.select("doc_id", "length", F.slice("words", F.col("step") + 1, F.col("length")).alias("words"))
 
 
 def benchmark_leaks(
@@ -102,7 +111,7 @@ def benchmark_leaks(
     items = benchmark.select(F.col(item_id_col).alias("item_id"), words(F.col(item_text_col).cast("string")).alias("words"))
     items = materialize(items.where(F.size("words") >= SHINGLE), "benchmark-items")
     texts = docs.select(F.col(id_col).alias("doc_id"), words(F.col(text_col).cast("string")).alias("words"))
-    windows = materialize(aligned_windows(texts, items), "windows")
+    windows = materialize(aligned_windows(texts, items, similarity), "windows")
 
     distinct = windows.where(F.size("words") >= SHINGLE).select("length", "words").distinct()
     distinct = distinct.withColumn("shingles", shingle_hashes("words")).withColumn("fp", simhash("shingles"))
