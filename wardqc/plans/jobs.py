@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from wardqc import contracts as K
 from wardqc.functions.values import null_nan
 from wardqc.operators import (
-    covering, crosswalk, drift, histograms, integrity, intervals, profile, ranges, ranking, reshape, schema, stats, text, vocabulary,
+    covering, crosswalk, doses, drift, episodes, histograms, hourly, integrity, intervals, profile, ranges, ranking, reshape, schema,
+    stats, text, timelines, vocabulary,
 )
 from wardqc.plans import cleaning, dataset, suites
 from wardqc.session import join_path, run_dir
@@ -529,3 +530,44 @@ def measurement_drift_by_quarter(spark, folder):
         values(_labs_numeric(spark, folder), "labs", "lab_category", "lab_result_dttm", "lab_value_numeric"))
     return drift.drift_by_quarter(both, ["table_name", "category"]).select(
         "table_name", "category", "quarter", "previous_quarter", "n", "previous_n", "distance")
+
+
+# Stays over time ---------------------------------------------------------------------------
+
+HOURLY_VITALS = ["heart_rate", "sbp", "dbp", "map", "respiratory_rate", "spo2", "temp_c"]
+
+
+def respiratory_device_periods(spark, folder):
+    """The periods that each stay spent on each breathing device, from which ventilator days are counted."""
+    rows = read(spark, folder, "respiratory_support").select("hospitalization_id", "recorded_dttm", F.lower("device_category").alias("device"))
+    periods = timelines.state_periods(rows, "hospitalization_id", "recorded_dttm", "device")
+    hours = (F.unix_micros("end") - F.unix_micros("start")) / F.lit(timelines.HOUR_MICROS)
+    return periods.select("hospitalization_id", F.col("state").alias("device"), F.col("start").alias("start_dttm"),
+                          F.col("end").alias("end_dttm"), hours.alias("hours"), F.col("times").alias("charted_times"))
+
+
+def standardize_medication_doses(spark, folder):
+    """Continuous medication doses as an amount per minute, with the patient's latest weight where the unit needs it."""
+    columns = ["hospitalization_id", "med_order_id", "admin_dttm", "med_category", "med_dose", "med_dose_unit"]
+    given = read(spark, folder, "medication_admin_continuous").select(*columns)
+    weights = read(spark, folder, "vitals").where(F.col("vital_category") == "weight_kg")
+    weights = ranges.mask_outliers_long(weights, _limits(spark, folder, "vitals"), "vital_category", "vital_value")
+    weights = weights.where("vital_value > 0").select("hospitalization_id", "recorded_dttm", F.col("vital_value").alias("weight_kg"))
+    weighed = timelines.latest_before(given, weights, "hospitalization_id", "admin_dttm", "recorded_dttm", "weight_kg")
+    return doses.standard_doses(weighed, "med_dose", "med_dose_unit", "weight_kg")
+
+
+def hourly_stay_table(spark, folder, out_dir: str | None = None):
+    """Every hour of each stay with its vital signs and breathing device, gaps filled from earlier hours; written to `out_dir`."""
+    out = out_dir or run_dir(spark, "hourly-stays")
+    vitals = ranges.mask_outliers_long(read(spark, folder, "vitals").distinct(), _limits(spark, folder, "vitals"), "vital_category", "vital_value")
+    measured = hourly.hourly_measures(vitals, "hospitalization_id", "recorded_dttm", "vital_category", "vital_value", HOURLY_VITALS)
+    measured = sinks.write_table(measured, join_path(out, "measured_hours.parquet"))
+    table = hourly.hourly_table(measured, read(spark, folder, "respiratory_support"), "hospitalization_id", "recorded_dttm", "device_category")
+    return sinks.write_table(table, join_path(out, "hourly_stays.parquet"))
+
+
+def hospital_episodes(spark, folder):
+    """Each stay with the episode of linked stays that it belongs to; more than one patient in an episode is an error."""
+    return episodes.episodes(read(spark, folder, "hospitalization"), "hospitalization_id", "hospitalization_joined_id", "patient_id",
+                             "admission_dttm", "discharge_dttm")

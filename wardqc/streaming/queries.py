@@ -7,11 +7,12 @@ arrived file is processed, and returns the written result as a DataFrame.
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
 
 from wardqc import contracts as K
 from wardqc.session import join_path, run_dir
 from wardqc.sources import tables
-from wardqc.streaming import jobs
+from wardqc.streaming import ingest, jobs
 
 
 def _paths(spark, label):
@@ -56,3 +57,16 @@ def stream_vitals_duplicate_count(spark, folder):
     sink, ckpt = _paths(spark, "stream-vitals-duplicates")
     jobs.run_to_end(jobs.vitals_duplicate_increments_stream(spark, _source(folder, "vitals"), sink, ckpt))
     return jobs.duplicate_totals(spark, sink)
+
+
+def stream_vitals_ingest(spark, folder, out_dir: str | None = None):
+    """Loads arriving vitals once each and sets unusable rows aside; with the same `out_dir` it goes on where it stopped."""
+    base = out_dir or run_dir(spark, "stream-vitals-ingest")
+    table, quarantine = join_path(base, "vitals"), join_path(base, "quarantine")
+    stays = spark.read.parquet(_source(folder, "hospitalization"))
+    query = ingest.ingest_vitals_stream(spark, _source(folder, "vitals"), stays, table, quarantine, join_path(base, "checkpoint"))
+    jobs.run_to_end(query)
+    fields = spark.read.parquet(_source(folder, "vitals")).schema
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
+    loaded = ingest.read_ingested(spark, table, columns).select(*fields.names, F.lit(None).cast("string").alias("reason"))
+    return loaded.unionAll(ingest.read_ingested(spark, quarantine, f"{columns}, reason string").select(*fields.names, "reason"))
