@@ -1,3 +1,6 @@
+import random
+
+from wardqc.functions import similarity
 from wardqc.functions.similarity import partial_score
 from wardqc.operators import vocabulary
 
@@ -34,3 +37,16 @@ def test_location_presence_is_exact(spark):
     got = {r.location_category: (r.present, r.rows) for r in
            vocabulary.category_presence(df, "location_category", ["ER", "OR", "ICU", "Ward", "Other"]).collect()}
     assert got == {"ER": (True, 2), "OR": (False, 0), "ICU": (True, 1), "Ward": (False, 0), "Other": (False, 0)}
+
+
+def test_skipping_hopeless_labels_changes_no_score(monkeypatch):
+    rng = random.Random(11)
+    words = ["".join(rng.choices("abcde_", k=rng.randint(0, 12))) for _ in range(120)]
+    plain = []
+    for e in words[:25]:
+        best = min((-partial_score(e, c), c) for c in words)
+        plain.append((e, best[1], -best[0]))
+    calls = []
+    monkeypatch.setattr(similarity, "partial_score", lambda e, c: calls.append(c) or partial_score(e, c))
+    assert similarity.best_matches(words[:25], words) == plain
+    assert len(calls) < 25 * len(words) / 3

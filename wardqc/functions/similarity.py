@@ -9,6 +9,7 @@ A label contained in another therefore scores 100.
 
 from __future__ import annotations
 
+from collections import Counter
 from difflib import SequenceMatcher
 
 
@@ -34,12 +35,30 @@ def partial_score(expected: str, candidate: str) -> int:
     return int(round(100 * best))
 
 
+def score_bound(common: int, shorter: int) -> int:
+    """The highest score that labels with `common` equal characters can reach.
+
+    A window that matches in n characters has at least that many itself, so its
+    ratio is at most 2n / (shorter + n), which grows with n.
+    """
+    return int(round(100 * (2.0 * common / (shorter + common)))) if common else 0
+
+
 def best_matches(expected: list[str], candidates: list[str]) -> list[tuple[str, str, int]]:
-    """For each expected label, the best candidate (ties to the alphabetically first)."""
+    """For each expected label, the best candidate (ties to the alphabetically first).
+
+    Candidates are scored in order of their highest possible score, until none
+    of the others can reach the best one found.
+    """
+    letters = [(c, Counter(c)) for c in candidates]
     out = []
     for e in expected:
+        own = Counter(e)
+        bounds = sorted((-score_bound((own & n).total(), min(len(e), len(c))), c) for c, n in letters)
         best = None
-        for c in candidates:
+        for bound, c in bounds:
+            if best is not None and -bound < best[1]:
+                break
             s = partial_score(e, c)
             if best is None or s > best[1] or (s == best[1] and c < best[0]):
                 best = (c, s)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from wardqc.contracts import Contract
 from wardqc.functions.values import PLAIN_NUMBER
+from wardqc.sources.csv_records import read_csv_text
 
 # Whole-field values read as missing in text exports.
 NULL_TOKENS = (
@@ -84,24 +85,14 @@ def _text_columns(contract: Contract | None) -> set[str]:
     return {c for c, t in contract.columns if t == "string"}
 
 
-def read_csv(spark: SparkSession, path: str, contract: Contract | None = None, tokens=NULL_TOKENS,
-             multi_line: bool = True) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, contract: Contract | None = None, tokens=NULL_TOKENS) -> DataFrame:
     """A CSV export with header, null tokens and type inference.
 
     With a contract, its string columns stay strings.  Quoted values may hold
-    commas, doubled quotes and line breaks.  A file with line breaks inside
-    values cannot be split, so each file is one task; give large exports as
-    several files, or set `multi_line` to False where no value has a break.
+    commas, doubled quotes and line breaks; one large file is still read by
+    several tasks.
     """
-    raw = (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("mode", "PERMISSIVE")
-        .option("multiLine", multi_line)
-        .option("escape", '"')
-        .csv(path)
-    )
-    return infer_types(null_tokens(raw, tokens), _text_columns(contract))
+    return infer_types(null_tokens(read_csv_text(spark, path), tokens), _text_columns(contract))
 
 
 def read_rules_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -143,10 +134,19 @@ def fixed_width_spans(lines: list[str]) -> list[tuple[int, int]]:
 
 
 def used_positions(lines: DataFrame) -> str:
-    """A line with a mark wherever some line has a non-space."""
-    char = F.posexplode(F.split(F.regexp_replace("value", "\r$", ""), "")).alias("place", "char")
-    used = {r["place"] for r in lines.select(char).where(~F.col("char").rlike(r"^\s*$")).select("place").distinct().collect()}
-    return "".join("x" if i in used else " " for i in range(max(used, default=-1) + 1))
+    """A line with a mark wherever some line has a non-space.
+
+    Each line's used positions become the bits of a few numbers, which one
+    aggregation combines.
+    """
+    bits = 60
+    width = lines.agg(F.max(F.length("value"))).first()[0] or 0
+    if not width:
+        return ""
+    marks = lines.select(F.regexp_replace(F.regexp_replace("value", r"\S", "1"), r"\s", "0").alias("marks"))
+    parts = [F.rpad(F.substring("marks", i + 1, bits), bits, "0") for i in range(0, width, bits)]
+    used = marks.agg(*(F.bit_or(F.conv(p, 2, 10).cast("long")).alias(f"p{i}") for i, p in enumerate(parts))).first()
+    return "".join(f"{n:0{bits}b}" for n in used).replace("0", " ").replace("1", "x").rstrip()
 
 
 def rows_like_header(lines: DataFrame, header: str) -> int:
