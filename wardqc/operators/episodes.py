@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardqc.session import join_path, run_dir
-from wardqc.sources.sinks import write_table
+from wardqc.sources.sinks import WorkTables
 
 
 def linked_groups(links: DataFrame) -> DataFrame:
@@ -14,27 +13,30 @@ def linked_groups(links: DataFrame) -> DataFrame:
 
     Each round merges every group with one neighbour, the first in an order by
     hash, so that long chains and rings shrink as fast as stars.  An id with
-    very many links needs one minimum only.  What a round leaves is written.
+    very many links needs one minimum only.  What a round leaves is written, and
+    dropped after the next one.
     """
-    folder, n = run_dir(links.sparkSession, "linked-groups"), 0
+    work, n = WorkTables(links.sparkSession, "linked-groups"), 0
 
     def hashed(c: str) -> Column:
         return F.struct(F.xxhash64(c).alias("hash"), F.col(c).alias("id"))
 
-    open_links = write_table(links.where("a <> b").select("a", "b").distinct(), join_path(folder, "links-0"))
+    open_links = work.write(links.where("a <> b").select("a", "b").distinct(), "links-0")
     ids = open_links.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    groups = ids.select("id", F.col("id").alias("group"))
+    groups = work.write(ids.select("id", F.col("id").alias("group")), "groups-0")
     while not open_links.isEmpty():
         n += 1
         ends = open_links.unionAll(open_links.select("b", "a"))
         merged = ends.groupBy("a").agg(F.min(hashed("b")).alias("first")).select("a", F.least("first", hashed("a"))["id"].alias("into"))
-        merged = write_table(merged, join_path(folder, f"merged-{n}"))
+        merged = work.write(merged, f"merged-{n}")
         moved = groups.join(merged.withColumnRenamed("a", "group"), "group", "left")
-        groups = write_table(moved.select("id", F.coalesce("into", "group").alias("group")), join_path(folder, f"groups-{n}"))
+        groups = work.write(moved.select("id", F.coalesce("into", "group").alias("group")), f"groups-{n}")
         one = open_links.join(merged, "a").select("b", F.col("into").alias("x"))
         both = one.join(merged.select(F.col("a").alias("b"), F.col("into").alias("y")), "b").where("x <> y")
         both = both.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
-        open_links = write_table(both, join_path(folder, f"links-{n}"))
+        open_links = work.write(both, f"links-{n}")
+        work.drop(f"groups-{n - 1}", f"links-{n - 1}", f"merged-{n}")
+    work.drop(f"links-{n}")
     return groups
 
 

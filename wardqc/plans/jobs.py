@@ -562,9 +562,12 @@ def hourly_stay_table(spark, folder, out_dir: str | None = None):
     out = out_dir or run_dir(spark, "hourly-stays")
     vitals = ranges.mask_outliers_long(read(spark, folder, "vitals").distinct(), _limits(spark, folder, "vitals"), "vital_category", "vital_value")
     measured = hourly.hourly_measures(vitals, "hospitalization_id", "recorded_dttm", "vital_category", "vital_value", HOURLY_VITALS)
-    measured = sinks.write_table(measured, join_path(out, "measured_hours.parquet"))
+    work = sinks.WorkTables(spark, "measured-hours")
+    measured = work.write(measured, "measured")
     table = hourly.hourly_table(measured, read(spark, folder, "respiratory_support"), "hospitalization_id", "recorded_dttm", "device_category")
-    return sinks.write_table(table, join_path(out, "hourly_stays.parquet"))
+    written = sinks.write_table(table, join_path(out, "hourly_stays.parquet"))
+    work.drop("measured")
+    return written
 
 
 def hospital_episodes(spark, folder):

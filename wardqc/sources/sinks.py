@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardqc.session import join_path
+from wardqc.session import join_path, run_dir
 
 # Quotes are doubled inside quoted values, and spaces and line breaks around labels survive.
 CSV_TEXT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -24,6 +24,28 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class WorkTables:
+    """Tables that only later steps of the same run need, in a new folder of their own.
+
+    Only tables that this object wrote can be dropped.
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        self.spark, self.folder, self.names = spark, run_dir(spark, label), set()
+
+    def write(self, df: DataFrame, name: str) -> DataFrame:
+        written = write_table(df, join_path(self.folder, name))
+        self.names.add(name)
+        return written
+
+    def drop(self, *names: str) -> None:
+        """Removes tables that nothing reads any more."""
+        for name in self.names.intersection(names):
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(join_path(self.folder, name))
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+            self.names.remove(name)
+
+
 def read_written_csv(spark: SparkSession, path: str) -> DataFrame:
     """A CSV folder of this module, as text; NULL and empty text are told apart."""
     return spark.read.options(**CSV_READ).csv(path)
