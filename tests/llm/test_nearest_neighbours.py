@@ -58,3 +58,18 @@ def test_few_odd_and_no_vectors(spark):
     assert nn.nearest_neighbours(table(spark, [(0, [1.0])])).count() == 0
     repeated = by_query(nn.nearest_neighbours(table(spark, [rows[0], rows[0], rows[1], rows[1]])))
     assert [i for i, _ in repeated[0]] == [1]
+
+
+def test_copies_of_the_queries_are_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(nn, "SHARD", 10)
+    monkeypatch.setattr(nn, "GROUPS", 3, raising=False)
+    x = np.random.default_rng(3).normal(size=(200, 8))
+    rows = [(i, v.tolist()) for i, v in enumerate(x)]
+    found = nn.nearest_neighbours(table(spark, rows))
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {q: [i for i, _ in v] for q, v in by_query(found).items()} == {q: [i for i, _ in v] for q, v in brute_force(rows, 50, 5).items()}
+
+
+def test_double_components_stay_exact(spark):
+    exact = spark.createDataFrame([(0, [0.1, 0.3]), (1, [0.7, 0.2])], "vec_id long, embedding array<double>")
+    assert abs(by_query(nn.nearest_neighbours(exact))[0][0][1] - 0.13 / math.sqrt(0.1 * 0.53)) < 1e-15
