@@ -2,7 +2,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from wardqc.operators import profile, ranges
+from wardqc.operators import profile, ranges, stats
 from wardqc.streaming import jobs
 
 
@@ -60,3 +60,30 @@ def test_labs_stream_extracts_every_row(spark, odd, tmp_path):
     out = spark.read.parquet(sink)
     assert out.count() == spark.read.parquet(os.path.join(odd, "labs.parquet")).count()
     assert out.where(F.col("lab_value").startswith("-") & (F.col("lab_value_numeric") < 0)).count() == 0
+
+
+def test_category_summary_stream_updates_its_state_once_a_batch(spark, odd, tmp_path):
+    files = split_files(spark, odd, tmp_path, "vitals")
+    src, out, ckpt = tmp_path / "src", str(tmp_path / "out"), str(tmp_path / "ckpt")
+    vitals = spark.read.parquet(os.path.join(odd, "vitals.parquet"))
+    for chunk, arrived in ((files[:1], files[:1]), (files[1:], files)):
+        arrive(chunk, src)
+        query = jobs.vital_category_summary_stream(spark, str(src), out, ckpt)
+        jobs.run_to_end(query)
+        # Small files that wait together are one batch.
+        assert len([p for p in query.recentProgress if p["numInputRows"]]) == 1
+        rows = spark.read.parquet(*map(str, arrived))
+        pairs = rows.select("vital_category", F.nanvl("vital_value", F.lit(None).cast("double"))).distinct().count()
+        assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == pairs
+    want = stats.category_summary(vitals, "vital_category", "vital_value")
+    rounded = [F.round(c, 9) if t == "double" else F.col(c) for c, t in want.dtypes]
+    assert multiset(spark.read.parquet(out).select(rounded)) == multiset(want.select(rounded))
+
+
+def test_a_backlog_is_read_in_few_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "LEAST_BYTES", 1)
+    src, seen = str(tmp_path / "src"), []
+    spark.range(4000).repartition(40).write.parquet(src)
+    query = jobs.read_stream(spark, src, None).writeStream.option("checkpointLocation", str(tmp_path / "ckpt"))
+    jobs.run_to_end(query.foreachBatch(lambda batch, i: seen.append(batch.count())).trigger(availableNow=True).start())
+    assert sum(seen) == 4000 and 3 <= len(seen) <= 8
