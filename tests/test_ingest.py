@@ -33,3 +33,15 @@ def test_each_row_is_kept_once_over_restarts(spark):
     arrive([*bad, late, other, good])
     assert sorted(read(table)) == sorted([good, late, other])
     assert sorted(r[-1] for r in read(quarantine, ", reason string")) == ["no_category", "no_value", "no_value", "unknown_stay"]
+
+
+def test_a_backlog_of_small_files_is_loaded_at_once(spark):
+    base = run_dir(spark, "ingest-backlog")
+    source, table, quarantine, checkpoint = (join_path(base, n) for n in ("source", "table", "quarantine", "checkpoint"))
+    stays = spark.createDataFrame([("a",)], "hospitalization_id string")
+    rows = [row("a", 1 + k % 2, "sbp", float(k % 20)) for k in range(60)]
+    spark.createDataFrame(rows, SCHEMA).repartition(6).write.parquet(source)
+    jobs.run_to_end(ingest.ingest_vitals_stream(spark, source, stays, table, quarantine, checkpoint))
+    loaded = ingest.read_ingested(spark, table, SCHEMA)
+    assert loaded.select("batch_id").distinct().count() == 1
+    assert sorted(tuple(r)[:-2] for r in loaded.collect()) == sorted(set(rows))
